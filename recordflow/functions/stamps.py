@@ -51,7 +51,7 @@ def archive_period(path: Column | str) -> Column:
 
 def period_start(period: Column | str) -> Column:
     """First day of a ``YYYY-MM`` period."""
-    return F.try_to_date(F.concat(_col(period), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(_col(period), F.lit("-01")), "yyyy-MM-dd")
 
 
 def under_metadata_folder(path: Column | str, suffix: str = "_MACOSX") -> Column:

@@ -99,6 +99,16 @@ def build_staging(awards: DataFrame, catalog: DataFrame, extras: bool = False) -
     return staged.select(*AID_COLUMNS, *(["class_year", "last_seen"] if extras else []))
 
 
+def build_staging_per_file(awards: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Staging computed over each export file alone: distinct triples per file, with the file's stamp."""
+    attrs = name_attributes(awards.select("scholarship_name"), first_category(catalog_records(catalog)))
+    triples = awards.groupBy("export_file", "local_student_id", "scholarship_name", "scholarship_amount").agg(
+        F.min("landed_at").alias("landed_at")
+    )
+    staged = null_safe_join(triples, attrs.drop("search_text"), ["scholarship_name"], "left")
+    return staged.select("export_file", "landed_at", *AID_COLUMNS)
+
+
 def latest_file_per_class_year(awards: DataFrame) -> DataFrame:
     """Rows of the latest export file of each class year (latest stamp, ties by larger name)."""
     files = awards.select("export_file", "class_year").distinct()
