@@ -23,6 +23,7 @@ from recordflow.operators.dedup import first_non_null_per_key
 from recordflow.operators.headers import bind_by_header
 from recordflow.operators.merge import upsert
 from recordflow.plans.common import count_rows, dollars, null_safe_join, run_store
+from recordflow.sources.jdbc import replace_table
 from recordflow.sources.tables import read_table
 
 AID_COLUMNS = [
@@ -353,6 +354,22 @@ def aid_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def aid_staging_db_write(
+    spark: SparkSession, tables_dir: str, url: str, table: str, properties: dict[str, str] | None = None,
+    batch_size: int = 10000,
+) -> DataFrame:
+    """Bulk-replace the database staging table with the staged rows of each cohort's latest export.
+
+    Returns the staged rows that were written.
+    """
+    awards, catalog = _inputs(spark, tables_dir)
+    store = run_store(spark, "aid_staging_db")
+    store.write_and_publish("aid_staging", build_staging(latest_file_per_class_year(awards), catalog))
+    staged = store.read("aid_staging")
+    replace_table(staged, url, table, properties, batch_size=batch_size)
+    return staged
+
+
 def aid_cohort_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the aid table from one export per class year, replacing all previous contents."""
     awards, catalog = _inputs(spark, tables_dir)
