@@ -78,7 +78,7 @@ def active_flag() -> F.Column:
 # --------------------------------------------------------------------------- staging
 
 def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
-    """Staged rows of each export file (input: cleared rows).
+    """Staged rows of each export file (input: rows with missing-value spellings cleared).
 
     Columns: the staging layout plus ``landed_at``, ``class_year`` and ``stamp``.
     """
@@ -89,16 +89,25 @@ def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
         flagged, ["export_file", *KEYS], [F.lit(1) - F.col("active_flag"), F.col("line_no")]
     )
     kept = kept.withColumn("_rank", F.col("active_flag").cast("long") * _ACTIVE_RANK + F.col("line_no"))
-    numbered = ordinal_within(kept, ["export_file"], "_rank", "row_id").drop("_rank")
     too_long = F.lit(False)
     for c, limit in LIMITS.items():
         too_long = too_long | F.coalesce(F.length(c) > limit, F.lit(False))
-    bad_files = numbered.groupBy("export_file").agg(F.max(too_long).alias("rejected"))
-    return numbered.join(bad_files, ["export_file"]).withColumn("stamp", file_stamp("export_file"))
+    numbered = ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": too_long})
+    return numbered.drop("_rank").withColumn("stamp", file_stamp("export_file"))
+
+
+def tokens_cleared(rows: DataFrame) -> DataFrame:
+    """Missing-value spellings as NULL; copies of a record are kept.
+
+    Staging needs no ``distinct``: copies of a record share file and record
+    number, so keeping one row per file and key already keeps one of them, and
+    skipping the extra shuffle over every column matters on large exports.
+    """
+    return clear_tokens(rows, TEXT)
 
 
 def staged_landing(exports: DataFrame) -> DataFrame:
-    return stage(cleared(landing_rows(exports)))
+    return stage(tokens_cleared(landing_rows(exports)))
 
 
 def limit_violations(staged: DataFrame) -> DataFrame:
@@ -366,7 +375,7 @@ def historic_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def historic_application_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load archived exports in period order into empty progress and results tables."""
-    rows = cleared(archive_rows(_exports(spark, tables_dir)))
+    rows = tokens_cleared(archive_rows(_exports(spark, tables_dir)))
     staged = stage(rows, period_start(archive_period("export_file"))).withColumn(
         "stamp", F.struct(archive_period("export_file").alias("period"))
     )

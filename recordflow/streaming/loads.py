@@ -156,7 +156,7 @@ def application_stream(
     def process(batch_df: DataFrame, batch_id: int) -> None:
         applied = state.applied_before(batch_id)
         rows = batch_df.join(applied.select("export_file"), ["export_file"], "left_anti")
-        staged = app.stage(app.cleared(app.landing_rows(rows)))
+        staged = app.stage(app.tokens_cleared(app.landing_rows(rows)))
         accepted = app.batch_order(staged.filter(~F.col("rejected")), arrival=True).cache()
         mark = max(start_mark, int(applied.agg(F.max("high_water")).first()[0] or 0))
         new_progress = app.replay_progress(state.latest_before("progress", batch_id), accepted)
