@@ -430,3 +430,31 @@ def null_token_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("_c.column_name").alias("column_name"), F.col("_c.token").alias("token"))
         .agg(count_rows().alias("n"))
     )
+
+
+def late_arrival_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results rows whose count differs between applying exports in stamp order and in arrival order.
+
+    The incremental load applies files in arrival order; replaying the same
+    staged files in that order yields its final table, so both orders are
+    replayed here from one staging pass instead of running a stream. Row ids
+    are left out of the comparison, since new rows get ids in replay order.
+    """
+    store = run_store(spark, "late_arrival_divergence")
+    store.write_and_publish("staging", staged_landing(_exports(spark, tables_dir)), partition_by=["export_file"])
+    accepted = store.read("staging").filter(~F.col("rejected"))
+    results = read_table(spark, tables_dir, "results_current")
+    mark = high_water_mark(results)
+    cols = [c for c in RESULTS_COLUMNS if c != "row_id"]
+    counted = []
+    for arrival, name in ((False, "n_stamp_order"), (True, "n_arrival_order")):
+        final, _ = replay_results(results, batch_order(accepted, arrival), mark)
+        counted.append(final.groupBy(*cols).agg(count_rows().alias(name)))
+    by_stamp, by_arrival = counted
+    cond = [by_stamp[c].eqNullSafe(by_arrival[c]) for c in cols]
+    both = by_stamp.join(by_arrival, cond, "full_outer").select(
+        *[F.coalesce(by_stamp[c], by_arrival[c]).alias(c) for c in cols],
+        F.coalesce("n_stamp_order", F.lit(0)).alias("n_stamp_order"),
+        F.coalesce("n_arrival_order", F.lit(0)).alias("n_arrival_order"),
+    )
+    return both.filter(F.col("n_stamp_order") != F.col("n_arrival_order"))

@@ -15,6 +15,8 @@ the holdout never leaks into training.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
@@ -26,6 +28,8 @@ from recordflow.plans import aid
 # The labels the model may suggest: the primary aid types of the keyword rules.
 TYPE_LABELS = ["Scholarship", "Grant", "Loan", "Work Study", "EFC"]
 NGRAM_SIZES = (2, 3, 4, 5, 6)
+# Training rows per task of the optimizer.
+ROWS_PER_TASK = 200_000
 
 
 def _text() -> Column:
@@ -49,7 +53,7 @@ def label_features(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("tokens", tokens)
 
 
-def type_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 100) -> Pipeline:
+def type_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
     indexer = StringIndexer(inputCol="primary_aid_type", outputCol="label", handleInvalid="error")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
@@ -60,9 +64,22 @@ def type_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int
     return Pipeline(stages=[indexer, tf, idf, lr])
 
 
-def fit_type_model(labelled: DataFrame, **kw) -> PipelineModel:
-    """Train on distinct (award_name, categories, primary_aid_type) rows with one of the type labels."""
-    return type_pipeline(**kw).fit(label_features(labelled))
+def fit_type_model(labelled: DataFrame, rows_per_task: int = ROWS_PER_TASK, **kw) -> PipelineModel:
+    """Train on distinct (award_name, categories, primary_aid_type) rows with one of the type labels.
+
+    Each optimizer pass sums a dense gradient (features x labels) per partition,
+    so the training rows are packed into as few partitions as their count needs:
+    a few hundred labels train in one task, millions still spread out.
+    """
+    feats = label_features(labelled)
+    tasks = max(1, math.ceil(feats.count() / rows_per_task))
+    if tasks < feats.rdd.getNumPartitions():
+        feats = feats.coalesce(tasks)
+    feats = feats.persist()
+    try:
+        return type_pipeline(**kw).fit(feats)
+    finally:
+        feats.unpersist()
 
 
 def suggest_types(model: PipelineModel, pairs: DataFrame) -> DataFrame:

@@ -4,9 +4,7 @@ each table's Parquet file is picked up by the file stream."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recordflow.plans import applications as app
 from recordflow.session import run_folder
 from recordflow.sources.tables import read_table
 from recordflow.streaming.loads import aid_stream, application_stream, directory_stream, ingest_audit_stream
@@ -37,17 +35,3 @@ def directory_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_audit_stream(spark, tables_dir, _pattern("application_exports"), run_folder(spark, "ingest_audit"))
-
-
-def late_arrival_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose count differs between replaying exports in stamp order and in arrival order."""
-    cols = [c for c in app.RESULTS_COLUMNS if c != "row_id"]
-    by_stamp = app.application_results_load(spark, tables_dir).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_stamp_order"))
-    by_arrival = application_stream_load(spark, tables_dir).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_arrival_order"))
-    cond = [by_stamp[c].eqNullSafe(by_arrival[c]) for c in cols]
-    both = by_stamp.join(by_arrival, cond, "full_outer").select(
-        *[F.coalesce(by_stamp[c], by_arrival[c]).alias(c) for c in cols],
-        F.coalesce("n_stamp_order", F.lit(0)).alias("n_stamp_order"),
-        F.coalesce("n_arrival_order", F.lit(0)).alias("n_arrival_order"),
-    )
-    return both.filter(F.col("n_stamp_order") != F.col("n_arrival_order"))

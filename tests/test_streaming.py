@@ -77,3 +77,25 @@ def test_directory_stream_restart_applies_nothing_twice(spark, tables_dir):
     again = directory_stream(spark, tables_dir, "college_exports.parquet", root).collect()
     assert Counter(map(tuple, again)) == Counter(map(tuple, first))
     assert len(first) > 0
+
+
+def test_application_stream_equals_arrival_order_replay(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from recordflow.plans import applications as A
+    from recordflow.streaming.jobs import application_stream_load
+
+    results = read_table(spark, tables_dir, "results_current")
+    staged = A.staged_landing(read_table(spark, tables_dir, "application_exports")).filter(~F.col("rejected"))
+    replayed, _ = A.replay_results(results, A.batch_order(staged, arrival=True), A.high_water_mark(results))
+    cols = [c for c in A.RESULTS_COLUMNS if c != "row_id"]
+    streamed = application_stream_load(spark, tables_dir)
+    assert Counter(map(tuple, streamed.select(*cols).collect())) == Counter(map(tuple, replayed.select(*cols).collect()))
+
+    stamp_order = Counter(map(tuple, A.application_results_load(spark, tables_dir).select(*cols).collect()))
+    arrival_order = Counter(map(tuple, streamed.select(*cols).collect()))
+    want = {k: (stamp_order[k], arrival_order[k]) for k in set(stamp_order) | set(arrival_order)
+            if stamp_order[k] != arrival_order[k]}
+    got = {tuple(r[c] for c in cols): (r.n_stamp_order, r.n_arrival_order)
+           for r in A.late_arrival_divergence(spark, tables_dir).collect()}
+    assert got == want
