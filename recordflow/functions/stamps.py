@@ -33,9 +33,9 @@ def file_date(path: Column | str) -> Column:
     return F.to_date(file_stamp(path))
 
 
-def district(path: Column | str) -> Column:
-    """The district code: the text between ``appdata_`` and the next ``_``."""
-    return F.nullif(F.regexp_extract(_col(path), r"appdata_([^_/]*)_", 1), F.lit(""))
+def district(path: Column | str, prefix: str = "appdata") -> Column:
+    """The district code: the text between ``<prefix>_`` and the next ``_`` (``finaid`` for award exports)."""
+    return F.nullif(F.regexp_extract(_col(path), rf"{prefix}_([^_/]*)_", 1), F.lit(""))
 
 
 def parent_dir(path: Column | str) -> Column:

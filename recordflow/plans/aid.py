@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import classify as C
 from recordflow.functions.names import clean_label, leading_code, search_text
-from recordflow.functions.stamps import file_stamp
+from recordflow.functions.stamps import district, file_stamp
 from recordflow.operators.dedup import first_non_null_per_key
 from recordflow.operators.headers import bind_by_header
 from recordflow.operators.merge import upsert
@@ -219,6 +219,25 @@ def aid_by_college_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aid_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aid per district, the district read from the award export's file name.
+
+    Each distinct (student, name, amount) triple counts once per district whose
+    exports carry it, so repeated exports of a cohort do not inflate the totals.
+    """
+    awards = read_table(spark, tables_dir, "award_exports")
+    triples = (
+        awards.select(district("export_file", "finaid").alias("district"), "local_student_id", "scholarship_name", "scholarship_amount")
+        .filter(F.col("district").isNotNull())
+        .distinct()
+    )
+    return triples.groupBy("district").agg(
+        count_rows().alias("n_awards"),
+        F.count_distinct("local_student_id").alias("n_students"),
+        dollars().alias("total_amount"),
+    )
+
+
 def aid_amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile per primary type (rank error about 1/accuracy of n)."""
     q = F.percentile_approx("scholarship_amount", [0.5, 0.9], accuracy)

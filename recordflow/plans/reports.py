@@ -69,6 +69,25 @@ def students_attending_multiple(spark: SparkSession, tables_dir: str) -> DataFra
 
 # --------------------------------------------------------------------------- all exports
 
+def college_yield_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort and college: accepted applications, students attending, and the yield.
+
+    From each application's latest state. The yield is the share of accepted
+    applications whose student is marked as attending; NULL without acceptances.
+    Only cohort and college pairs with an acceptance or an attending student.
+    """
+    accepted = app.result_word() == "accepted"
+    attending = F.lower(F.trim(F.col("attending"))) == "yes"
+    counts = _latest(spark, tables_dir).groupBy("class_year", "college_id").agg(
+        _count_if(accepted).alias("n_accepted"),
+        _count_if(attending).alias("n_attending"),
+        _count_if(accepted & attending).alias("n_accepted_attending"),
+    )
+    return counts.filter("n_accepted > 0 OR n_attending > 0").withColumn(
+        "yield_rate", F.when(F.col("n_accepted") > 0, F.col("n_accepted_attending") / F.col("n_accepted"))
+    )
+
+
 def top_colleges_by_cohort(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     rows = clear_tokens(app.landing_rows(_exports(spark, tables_dir)), ["local_student_id", "college_id"])
     scores = (

@@ -125,3 +125,38 @@ def test_results_load_and_deletion_audit_equal_sequential_merges(spark, tables_d
     ]
     cols = list(renamed[0]) if renamed else [c for c in audit[0]] if audit else []
     assert bag(audit, cols, old_ids) == bag(renamed, cols, old_ids)
+
+
+def key_report(rows, key):
+    counts = Counter(key(r) for r in rows)
+    return {k: n for k, n in counts.items() if n >= 2}
+
+
+def test_key_checks_report_repeated_keys_of_the_loaded_tables(spark, tables_dir):
+    files = staged_files(spark, tables_dir)
+    progress = [r.asDict() for r in read_table(spark, tables_dir, "progress_current").collect()]
+    want = key_report(sequential_progress(progress, files), lambda r: (r["local_student_id"], r["college_id"]))
+    got = {(r.local_student_id, r.college_id): r.n_rows for r in A.progress_key_check(spark, tables_dir).collect()}
+    assert got == want
+
+    results = [r.asDict() for r in read_table(spark, tables_dir, "results_current").collect()]
+    final, _ = sequential_results(results, files)
+    want = key_report(final, lambda r: (r["local_student_id"], r["college_id"], r["application_results_status"] or ""))
+    got = {(r.local_student_id, r.college_id, r.status_key): r.n_rows for r in A.results_key_check(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_historic_load_applies_archive_files_in_period_order_from_empty(spark, tables_dir):
+    from recordflow.functions.stamps import archive_period, period_start
+
+    exports = read_table(spark, tables_dir, "application_exports")
+    period = archive_period("export_file")
+    staged = A.stage(A.tokens_cleared(A.archive_rows(exports)), period_start(period)).withColumn("period", period)
+    rows = [r.asDict() for r in staged.filter(~F.col("rejected")).collect()]
+    assert all("_MACOSX/" not in r["export_file"] for r in rows)
+    files = {}
+    for r in rows:
+        files.setdefault((r["period"], r["export_file"]), []).append(r)
+    want = bag(sequential_progress([], [files[k] for k in sorted(files)]), A.PROGRESS_COLUMNS)
+    got = bag([r.asDict() for r in A.historic_application_load(spark, tables_dir).collect()], A.PROGRESS_COLUMNS)
+    assert got == want
