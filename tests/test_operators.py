@@ -206,3 +206,23 @@ def test_url_id_takes_four_to_six_word_characters(spark):
     urls = ["/view?cid=123", "/view?cid=1234", "/view?cid=1234567", "/view?x=123456", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(url_id("u")).collect()]
     assert got == [None, "1234", "123456", None, None]
+
+
+def test_student_id_linkage_matches_union_find_over_exports(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from recordflow.functions.missing import NULL_TOKENS
+    from recordflow.plans.reports import student_id_linkage
+
+    tables_dir = f"{data_dir}/sf0.001"
+    cols = ["platform_student_id", "local_student_id"]
+    edges = []
+    for r in pq.read_table(f"{tables_dir}/application_exports.parquet", columns=cols).to_pylist():
+        p, s = r["platform_student_id"], r["local_student_id"]
+        if p is not None and s is not None and p not in NULL_TOKENS and s not in NULL_TOKENS:
+            edges.append(("P:" + p, "L:" + s))
+    groups = union_find(edges)
+    sizes = Counter(groups.values())
+    want = {node: (root, sizes[root]) for node, root in groups.items()}
+    got = {r.node: (r.group_id, r.group_size) for r in student_id_linkage(spark, tables_dir).collect()}
+    assert got == want
