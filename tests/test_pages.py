@@ -111,3 +111,58 @@ def test_detail_fields_match_html_parser(spark, tables_dir, stored):
             want[(page["page_id"], m.group(1) if m else None, parser.name, parser.code())] += 1
     rows = P.detail_page_fields(spark, tables_dir).select("page_id", "college_id", "college_name", "ceeb_code").collect()
     assert Counter(tuple(r) for r in rows) == want
+
+
+def test_directory_from_pages_follows_links_to_latest_fetch(spark, tables_dir, stored):
+    details = {}
+    for page in stored:
+        if "?cid=" in page["url"]:
+            parser = DetailParser()
+            parser.feed(page["html"])
+            rank = (page["fetched_at"], page["page_id"])
+            if page["url"] not in details or rank > details[page["url"]][0]:
+                details[page["url"]] = (rank, parser.name, parser.code())
+    want = Counter()
+    for page in stored:
+        if "/index?letter=" in page["url"]:
+            parser = LinkParser()
+            parser.feed(page["html"])
+            for pos, (href, _) in enumerate(parser.links, 1):
+                m = CID.search(href or "")
+                _, name, code = details.get(href, (None, None, None))
+                want[(page["page_id"], pos, m.group(1) if m else None, name, code)] += 1
+    got = Counter(tuple(r) for r in P.directory_from_pages(spark, tables_dir).collect())
+    assert got == want
+
+
+def test_pages_vs_directory_classifies_each_college(spark, tables_dir):
+    from recordflow.plans import directory as D
+
+    pages = {}
+    for r in sorted(P.directory_from_pages(spark, tables_dir).collect(), key=lambda r: (r.page_id, r.position)):
+        if r.college_id is not None and r.college_id not in pages:
+            pages[r.college_id] = (r.college_name, r.ceeb_code)
+    records = D.directory_preamble_scan(spark, tables_dir).collect()
+    last = max(r.export_file for r in records)
+    directory = {}
+    for r in sorted((r for r in records if r.export_file == last), key=lambda r: r.line_no):
+        if r.college_id is not None and r.college_id not in directory:
+            directory[r.college_id] = (r.college_name, r.ceeb_code)
+
+    def trimmed(v):
+        return None if v is None else v.strip()
+
+    want = {}
+    for cid in set(pages) | set(directory):
+        p, d = pages.get(cid), directory.get(cid)
+        if d is None:
+            status = "only_pages"
+        elif p is None:
+            status = "only_directory"
+        else:
+            name, code = trimmed(p[0]) != trimmed(d[0]), p[1] != d[1]
+            status = "both_differ" if name and code else "name_differs" if name else "ceeb_differs" if code else "same"
+        want[cid] = (*(p or (None, None))[:1], *(d or (None, None))[:1], (p or (None, None))[1], (d or (None, None))[1], status)
+    got = {r.college_id: (r.page_name, r.directory_name, r.page_ceeb, r.directory_ceeb, r.status)
+           for r in P.pages_vs_directory(spark, tables_dir).collect()}
+    assert got == want
