@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 from recordflow.operators.merge import any_differs_non_null, keys_present
 
+KIND = "_kind"
+KEEP = "keep"
+DELETED = "deleted"
+
 
 def _pick(s: Column, cols: Sequence[str]) -> Column:
     return F.struct(*[s[c].alias(c) for c in cols])
@@ -61,7 +65,7 @@ def replay_upsert(
     return folded.unionByName(passthrough).unionByName(null_inserts)
 
 
-def replay_status_history(
+def replay_status_history_tagged(
     target: DataFrame,
     staged: DataFrame,
     keys: Sequence[str],
@@ -89,8 +93,9 @@ def replay_status_history(
        NULL or ``skip_stage``;
     2. a cancelled staged row (``active`` = 0) deletes all of the key's rows.
 
-    Returns the new table and the deleted rows, each tagged with the batch that
-    deleted it.
+    Returns one table of both outcomes: rows of the new table (``_kind`` =
+    'keep') and deleted rows (``_kind`` = 'deleted', with the batch that
+    deleted them in ``batch_name``).
     """
     attrs = list(attrs)
     row_fields = [id_col, status, *attrs, date_col]
@@ -145,20 +150,48 @@ def replay_status_history(
     result = F.aggregate(F.coalesce(F.col("_steps"), F.array()), start, step)
     folded = joined.select(*keys, result.alias("_state"))
 
-    new_rows = folded.select(*keys, F.explode("_state.rows").alias("_r")).select(
-        *[F.col(f"_r.{id_col}").alias(id_col)], *keys, *[F.col(f"_r.{c}").alias(c) for c in row_fields if c != id_col]
-    )
-    deleted = folded.select(*keys, F.explode("_state.deleted").alias("_d")).select(
-        F.col("_d._batch").alias(batch_name), *[F.col(f"_d.{c}").alias(c) for c in row_fields], *keys
+    def tagged(kind: str, batch: Column, r: Column) -> Column:
+        return F.struct(F.lit(kind).alias(KIND), batch.alias(batch_name), *[r[c].alias(c) for c in row_fields])
+
+    no_batch = F.lit(None).cast("string")
+    entries = F.concat(
+        F.transform("_state.rows", lambda r: tagged(KEEP, no_batch, r)),
+        F.transform("_state.deleted", lambda d: tagged(DELETED, d["_batch"], d)),
     )
+    out = folded.select(*keys, F.explode(entries).alias("_e")).select(*keys, "_e.*")
+    columns = out.columns
 
-    passthrough = target.filter(~keys_present(keys)).select(*new_rows.columns)
-    null_inserts = (
+    def as_kept(df: DataFrame) -> DataFrame:
+        return df.withColumn(KIND, F.lit(KEEP)).withColumn(batch_name, no_batch).select(*columns)
+
+    passthrough = as_kept(target.filter(~keys_present(keys)).select(*keys, *row_fields))
+    null_inserts = as_kept(
         staged.filter(~keys_present(keys) & (F.col(active) == 1) & F.col(stage).isNotNull() & (F.col(stage) != skip_stage))
         .select(F.col(new_id).alias(id_col), *keys, F.col(status), *attrs, F.col(batch_date).alias(date_col))
-        .select(*new_rows.columns)
     )
-    return new_rows.unionByName(passthrough).unionByName(null_inserts), deleted
+    return out.unionByName(passthrough).unionByName(null_inserts)
+
+
+def split_status_history(
+    tagged: DataFrame, keys: Sequence[str], row_fields: Sequence[str], batch_name: str = "export_file"
+) -> tuple[DataFrame, DataFrame]:
+    """The new table and the deleted rows from the output of :func:`replay_status_history_tagged`."""
+    new_rows = tagged.filter(F.col(KIND) == KEEP).select(*keys, *row_fields)
+    deleted = tagged.filter(F.col(KIND) == DELETED).select(batch_name, *row_fields, *keys)
+    return new_rows, deleted
+
+
+def replay_status_history(target: DataFrame, staged: DataFrame, keys: Sequence[str], status: str,
+                          attrs: Sequence[str], order: str, **kw) -> tuple[DataFrame, DataFrame]:
+    """:func:`replay_status_history_tagged`, split into the new table and the deleted rows.
+
+    Both results come from one fold; write the tagged output once when both are needed,
+    so the fold is not computed twice.
+    """
+    tagged = replay_status_history_tagged(target, staged, keys, status, attrs, order, **kw)
+    id_col, date_col = kw.get("id_col", "row_id"), kw.get("date_col", "date_of_status")
+    row_fields = [id_col, status, *attrs, date_col]
+    return split_status_history(tagged, keys, row_fields, kw.get("batch_name", "export_file"))
 
 
 def replay_upsert_all_changed(

@@ -22,7 +22,7 @@ from recordflow.functions.stamps import archive_period, district, file_stamp, pe
 from recordflow.functions.stamps import file_date as stamp_date
 from recordflow.operators.dedup import first_per_key
 from recordflow.operators.ordinals import ordinal_within
-from recordflow.operators.replay import replay_status_history, replay_upsert
+from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
 from recordflow.sources.csv import read_load_layout, write_load_layout
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
@@ -161,11 +161,20 @@ def replay_progress(progress: DataFrame, staged: DataFrame) -> DataFrame:
     return replay_upsert(progress.select(*PROGRESS_COLUMNS), staged, KEYS, PROGRESS_TRACKED, "_order").select(*PROGRESS_COLUMNS)
 
 
-def replay_results(results: DataFrame, staged: DataFrame, high_water: int) -> tuple[DataFrame, DataFrame]:
+RESULT_ROW_FIELDS = ["row_id", "application_results_status", *RESULTS_TRACKED, "date_of_status"]
+
+
+def replay_results_tagged(results: DataFrame, staged: DataFrame, high_water: int) -> DataFrame:
+    """Both outcomes of the results replay in one table (see :func:`split_results`)."""
     numbered = with_new_ids(staged, "_order", high_water)
-    new, deleted = replay_status_history(
+    return replay_status_history_tagged(
         results.select(*RESULTS_COLUMNS), numbered, KEYS, "application_results_status", RESULTS_TRACKED, "_order"
     )
+
+
+def split_results(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new results table and the deletion audit."""
+    new, deleted = split_status_history(tagged, KEYS, RESULT_ROW_FIELDS)
     audit = deleted.select(
         "export_file", F.lit("DELETE").alias("action"),
         *[F.col(c).alias(a) for c, a in AUDIT_COLUMNS.items() if c != "export_file"],
@@ -173,6 +182,10 @@ def replay_results(results: DataFrame, staged: DataFrame, high_water: int) -> tu
     return new.select(*RESULTS_COLUMNS), audit
 
 
+def replay_results(results: DataFrame, staged: DataFrame, high_water: int) -> tuple[DataFrame, DataFrame]:
+    return split_results(replay_results_tagged(results, staged, high_water))
+
+
 def progress_key_report(progress: DataFrame) -> DataFrame:
     return progress.groupBy(*KEYS).agg(count_rows().alias("n_rows")).filter("n_rows >= 2")
 
@@ -209,11 +222,14 @@ def load_applications(
         v, _ = store.write_and_publish("progress", replay_progress(progress, accepted), check=progress_key_report)
         out["progress"] = store.read("progress", v)
     if "results" in outputs or "deleted" in outputs:
-        new, audit = replay_results(results, accepted, high_water_mark(results))
+        # The new results and the deleted rows come from one fold: store it once, then split.
+        store.write_and_publish("results_replay", replay_results_tagged(results, accepted, high_water_mark(results)))
+        new, audit = split_results(store.read("results_replay"))
         v, _ = store.write_and_publish("results", new, check=results_key_report)
         out["results"] = store.read("results", v)
         dv, _ = store.write_and_publish("deleted", audit)
         out["deleted"] = store.read("deleted", dv)
+        store.drop("results_replay")
     store.drop("staging")
     return out
 

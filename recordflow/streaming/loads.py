@@ -161,9 +161,13 @@ def application_stream(
         mark = max(start_mark, int(applied.agg(F.max("high_water")).first()[0] or 0))
         new_progress = app.replay_progress(state.latest_before("progress", batch_id), accepted)
         state.write("progress", batch_id, new_progress)
-        new_results, deleted = app.replay_results(state.latest_before("results", batch_id), accepted, mark)
+        # Results and deleted rows come from one fold: store it once, then split.
+        tagged = app.replay_results_tagged(state.latest_before("results", batch_id), accepted, mark)
+        state.write("results_replay", batch_id, tagged)
+        new_results, deleted = app.split_results(spark.read.parquet(state.path("results_replay", batch_id)))
         state.write("results", batch_id, new_results)
         state.write("deleted", batch_id, deleted)
+        state.fs.delete(state.path("results_replay", batch_id))
         _log_applied(state, batch_id, landing_files(rows), mark + app.ids_used(accepted))
         accepted.unpersist()
 
