@@ -227,8 +227,9 @@ def load_applications(
         new, audit = split_results(store.read("results_replay"))
         v, _ = store.write_and_publish("results", new, check=results_key_report)
         out["results"] = store.read("results", v)
-        dv, _ = store.write_and_publish("deleted", audit)
-        out["deleted"] = store.read("deleted", dv)
+        if "deleted" in outputs:
+            dv, _ = store.write_and_publish("deleted", audit)
+            out["deleted"] = store.read("deleted", dv)
         store.drop("results_replay")
     store.drop("staging")
     return out
