@@ -24,7 +24,7 @@ from recordflow.operators.dedup import first_per_key
 from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
-from recordflow.sources.csv import read_load_layout, write_load_layout
+from recordflow.sources.csv import by_file_blocks, read_load_layout, write_load_layout
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
 
 TEXT = APPLICATION_TEXT_COLUMNS
@@ -209,13 +209,13 @@ def load_applications(
 ) -> dict[str, DataFrame]:
     """Replay the accepted staged files into progress and results; publish checked versions.
 
-    The staging table is written (one partition per file, so re-staging a file
-    replaces only that file), the merges read it back, and it is dropped once
-    the new versions are written. Progress and results versions are published
+    The staging table of the run is written once (which also cuts the lineage
+    of staging before the replays), the merges read it back, and it is dropped
+    once the new versions are written. Progress and results versions are published
     only when their key checks are empty; the deleted rows are always kept for
     review. Returns the requested outputs as written.
     """
-    store.write_and_publish("staging", staged, partition_by=["export_file"])
+    store.write_and_publish("staging", staged)
     accepted = batch_order(store.read("staging").filter(~F.col("rejected")), arrival)
     out: dict[str, DataFrame] = {}
     if "progress" in outputs:
@@ -296,7 +296,9 @@ def applications_for_cohort(spark: SparkSession, tables_dir: str, first_year: in
 def application_staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every landed export and replace each file's part of the staging table."""
     store = run_store(spark, "application_staging")
-    store.write_and_publish("staging", staged_landing(_exports(spark, tables_dir)).select(*STAGING_COLUMNS), partition_by=["export_file"])
+    staged = by_file_blocks(staged_landing(_exports(spark, tables_dir)).select(*STAGING_COLUMNS))
+    # One folder per export file, so a re-staged file replaces only its own folder.
+    store.write_and_publish("staging", staged, partition_by=["export_file"])
     return store.read("staging").select(*STAGING_COLUMNS)
 
 
@@ -458,7 +460,7 @@ def late_arrival_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     are left out of the comparison, since new rows get ids in replay order.
     """
     store = run_store(spark, "late_arrival_divergence")
-    store.write_and_publish("staging", staged_landing(_exports(spark, tables_dir)), partition_by=["export_file"])
+    store.write_and_publish("staging", staged_landing(_exports(spark, tables_dir)))
     accepted = store.read("staging").filter(~F.col("rejected"))
     results = read_table(spark, tables_dir, "results_current")
     mark = high_water_mark(results)
