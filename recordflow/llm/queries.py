@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.llm.decontamination import find_contamination
+from recordflow.llm.packing import pack_documents
+from recordflow.llm.private_data import find_private
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.token_counts import count_tokens
@@ -39,3 +42,19 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash and near-duplicate component of every document."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts, a hash over the spans of fixed formats, and all spans."""
+    found = find_private(table(spark, tables_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("found", lambda x: x["kind"] != "id")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file(), keep_ids=False)
