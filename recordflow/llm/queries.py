@@ -13,6 +13,7 @@ from recordflow.llm.private_data import find_private
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.token_counts import count_tokens
+from recordflow.llm.token_files import read_token_files, token_folder, write_token_files
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,10 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens."""
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file(), keep_ids=False)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and say what the files hold."""
+    docs = table(spark, tables_dir, "documents")
+    files = write_token_files(docs, tokenizer_file(), token_folder(docs))
+    return read_token_files(files, docs.schema["doc_id"].dataType)
