@@ -47,9 +47,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_spans(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, begins: np.ndarray, fold: np.ndarray = FOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Folded bytes, and first byte, end and text number of every word in joined texts."""
-    folded = FOLD[data]
+    folded = fold[data]
     inside = folded != 0
     edge = np.zeros(len(data) + 1, bool)
     edge[begins] = True
@@ -106,8 +106,7 @@ def _runs(gram: int, window: int, short_sizes: Sequence[int], table=None):
         bits = None if table is None else table.value
         for block in text_blocks(batches):
             data, begins = utf8(block.column("text"))
-            folded, starts, stops, owner = word_spans(data, begins[:-1][np.diff(begins) > 0])
-            owner = np.flatnonzero(np.diff(begins) > 0)[owner] if len(starts) else owner
+            folded, starts, stops, owner = word_spans(data, begins[:-1])
             words = word_hashes(folded, starts, stops)
             first = np.searchsorted(owner, np.arange(block.num_rows + 1))
             hits: list[list[dict]] = [[] for _ in range(block.num_rows)]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.context_tree import score_texts
 from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.private_data import find_private
@@ -66,3 +67,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     files = write_token_files(docs, tokenizer_file(), token_folder(docs))
     return read_token_files(files, docs.schema["doc_id"].dataType)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the others, held-out documents included."""
+    return score_texts(table(spark, tables_dir, "documents"))
