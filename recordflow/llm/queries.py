@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.llm.context_tree import score_texts
 from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
+from recordflow.llm.passages import shared_passages
 from recordflow.llm.private_data import find_private
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
@@ -72,3 +73,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of the others, held-out documents included."""
     return score_texts(table(spark, tables_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return shared_passages(table(spark, tables_dir, "documents"))
