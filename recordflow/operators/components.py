@@ -36,21 +36,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(u, v)``; the component is its smallest node.
 
     Node values must be comparable and non-NULL. Self-loops are allowed.
     """
     nodes = _both_directions(edges).select(F.col("u").alias("node")).distinct()
     current = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    size = current.count()
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        before, size = size, nxt.count()
+        # Edges are distinct, so equal numbers and no new edge mean that nothing changed.
+        same = size == before and nxt.join(current, ["u", "v"], "left_anti").isEmpty()
         current = nxt
-        if changed == 0:
+        if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every non-minimal node points at its component's minimum.
     labels = current.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["u"], "left").select(

@@ -1,21 +1,22 @@
-"""Field extraction from stored web pages with JVM regular expressions.
-
-Pages are read as text, not parsed into a tree: extraction anchors on the
-elements it needs (``<a>`` with a class, ``<span>`` with a class, a table
-cell after a labelled cell), so missing ``<tbody>`` elements, unclosed ``<p>``
-or ``<b>`` tags and long bodies do not matter. Everything runs as column
-expressions inside whole-stage code generation; no Python worker is started
-and HTML never crosses a shuffle, since fields are extracted before any join.
+"""Field extraction from stored web pages.
+
+Pages are read as text, not parsed into a tree. A page is split where an element of the wanted kind
+begins, and each piece is cut at its end tag, if it has one. So missing ``<tbody>``
+elements, unclosed tags and long bodies do not matter. Splitting runs as column expressions, and
+HTML never crosses a shuffle, since fields are extracted before any join. Only the short extracted
+texts go to Python, in Arrow batches, where the standard library decodes character references.
 """
 
 from __future__ import annotations
 
+import html as character_references
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Character references decoded in extracted text.
-ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
-
+# White space as Python strips it, and what stands for a no-break space.
 _WS = r"[\s\x{1C}-\x{1F}]"
 
 
@@ -23,64 +24,80 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace the common named character references (``&amp;`` last, so it is not decoded twice)."""
-    for entity, char in ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+@F.pandas_udf(T.StringType())
+def decoded_text(text: pd.Series) -> pd.Series:
+    """Decode all character references, named and numeric, and trim white space."""
+    return text.map(lambda t: character_references.unescape(t).strip(), na_action="ignore")
 
 
-def element_text(inner: Column) -> Column:
-    """Text of an element's inner HTML: tags removed, entities decoded, white space trimmed."""
-    no_tags = F.regexp_replace(inner, r"<[^>]*>", "")
-    return F.regexp_replace(decode_entities(no_tags), rf"(?U)^{_WS}+|{_WS}+$", "")
+def elements(html: Column | str, tag: str) -> Column:
+    """Array of ``struct(attributes, inner)`` for the elements ``tag`` in document order.
 
+    ``inner`` ends at the end tag, or where the next element of that kind begins.
+    """
+    pieces = F.split(_col(html), rf"(?i)<{tag}(?=[\s>/])", -1)
 
-def attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in an opening tag (double-, single- or un-quoted); NULL if absent."""
-    pattern = rf"(?is)^<\w+\b[^>]*?\s{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
-    found = F.regexp_extract(tag, pattern, 0) != ""
-    value = F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
-    return F.when(found, value)
+    def parts(piece: Column) -> Column:
+        end = F.instr(piece, ">")
+        inner = F.when(end > 0, F.substring(piece, end + 1, F.length(piece))).otherwise("")
+        return F.struct(
+            F.when(end > 0, F.substring(piece, F.lit(1), end - 1)).otherwise(piece).alias("attributes"),
+            F.get(F.split(inner, rf"(?i)</{tag}(?=[\s>])", 2), F.lit(0)).alias("inner"),
+        )
 
+    return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), parts)
 
-def anchors(html: Column | str) -> Column:
-    """Array of ``<a ...>...</a>`` elements in document order."""
-    return F.regexp_extract_all(_col(html), F.lit(r"(?is)<a\b[^>]*>.*?</a\s*>"), 0)
 
+def attribute(attributes: Column, name: str) -> Column:
+    """Value of attribute ``name`` as written (double-, single- or un-quoted); NULL if absent."""
+    pattern = rf"(?is)(?<!\S){name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+    found = F.regexp_extract(attributes, pattern, 0) != ""
+    return F.when(found, F.concat(*[F.regexp_extract(attributes, pattern, i) for i in (1, 2, 3)]))
 
-def opening_tag(element: Column) -> Column:
-    return F.regexp_extract(element, r"(?is)^<[^>]*>", 0)
 
-
-def inner_html(element: Column) -> Column:
-    return F.regexp_extract(element, r"(?is)^<[^>]*>(.*)</\w+\s*>$", 1)
+def without_tags(inner: Column) -> Column:
+    return F.regexp_replace(inner, r"<[^>]*>", "")
 
 
 def links_with_class(html: Column | str, css_class: str) -> Column:
-    """Array of ``struct(href, text)`` for the ``<a>`` elements whose class attribute is exactly ``css_class``."""
-    picked = F.filter(anchors(html), lambda a: attribute(opening_tag(a), "class") == F.lit(css_class))
+    """Array of ``struct(href, link_text)`` for the ``<a>`` elements whose class attribute is exactly ``css_class``.
+
+    ``link_text`` still holds character references; see :func:`decoded_text`.
+    """
+    picked = F.filter(elements(html, "a"), lambda a: attribute(a["attributes"], "class") == F.lit(css_class))
     return F.transform(
         picked,
-        lambda a: F.struct(attribute(opening_tag(a), "href").alias("href"), element_text(inner_html(a)).alias("link_text")),
+        lambda a: F.struct(attribute(a["attributes"], "href").alias("href"), without_tags(a["inner"]).alias("link_text")),
     )
 
 
 def span_text(html: Column | str, css_class: str) -> Column:
-    """Text of the first ``<span>`` whose class is ``css_class``; NULL if none."""
-    pattern = rf"(?is)<span\b[^>]*\bclass\s*=\s*[\"']?{css_class}[\"']?[^>]*>(.*?)</span\s*>"
-    found = F.regexp_extract(_col(html), pattern, 0) != ""
-    return F.when(found, element_text(F.regexp_extract(_col(html), pattern, 1)))
+    """Text of the first ``<span>`` whose class attribute is exactly ``css_class``; NULL if none."""
+    spans = F.filter(elements(html, "span"), lambda s: attribute(s["attributes"], "class") == F.lit(css_class))
+    return decoded_text(without_tags(F.get(spans, F.lit(0))["inner"]))
 
 
 def cell_after_label(html: Column | str, label: str) -> Column:
     """Text of the first ``<td>`` after the first ``<td>`` whose text is ``label``; NULL if none."""
-    pattern = (
-        rf"(?is)<td\b[^>]*>(?:\s|<[^>]*>|&nbsp;)*{label}(?:\s|<[^>]*>|&nbsp;)*</td\s*>"
-        r".*?<td\b[^>]*>(.*?)(?:</td\s*>|<td\b|</tr\s*>|</table\s*>)"
+
+    def text(cell: Column) -> Column:
+        return without_tags(F.get(F.split(cell["inner"], r"(?i)</t(?:r|able)(?=[\s>])", 2), F.lit(0)))
+
+    def plain(cell: Column) -> Column:
+        return F.regexp_replace(F.replace(cell, F.lit("&nbsp;"), F.lit(" ")), rf"(?U)^{_WS}++|(?<!{_WS}){_WS}++$", "")
+
+    cells = F.transform(elements(html, "td"), text)
+    # One pass keeps the first text that stands behind the label.
+    start = F.struct(F.lit(False).alias("labelled"), F.lit(None).cast("string").alias("value"))
+    found = F.aggregate(
+        cells,
+        start,
+        lambda seen, cell: F.struct(
+            (seen["labelled"] | (plain(cell) == F.lit(label))).alias("labelled"),
+            F.when(seen["labelled"], F.coalesce(seen["value"], cell)).alias("value"),
+        ),
     )
-    found = F.regexp_extract(_col(html), pattern, 0) != ""
-    return F.when(found, element_text(F.regexp_extract(_col(html), pattern, 1)))
+    return decoded_text(found["value"])
 
 
 def url_id(url: Column | str, key: str = "cid") -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.html import cell_after_label, links_with_class, span_text, url_id
+from recordflow.operators.html import cell_after_label, decoded_text, links_with_class, span_text, url_id
 from recordflow.plans.common import run_store
 from recordflow.plans.directory import DIRECTORY_COLUMNS, directory_records, first_per_college, latest_file_records
 from recordflow.sources.csv import write_csv
@@ -24,7 +24,7 @@ def index_links(pages: DataFrame) -> DataFrame:
         .select("page_id", F.posexplode(links_with_class("html", LINK_CLASS)).alias("_pos", "_link"))
         .select(
             "page_id", (F.col("_pos") + 1).cast("int").alias("position"),
-            F.col("_link.href").alias("href"), F.col("_link.link_text").alias("link_text"),
+            F.col("_link.href").alias("href"), decoded_text(F.col("_link.link_text")).alias("link_text"),
         )
     )
 
@@ -53,18 +53,15 @@ def follow_links(links: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def write_directory_file(rows: DataFrame, path: str, title: str = "College Directory Export") -> None:
-    """Write rows as a directory export: a title record, the header record, then the rows."""
-    header = rows.sparkSession.createDataFrame(
-        [(0, title, None, None), (1, "College ID", "College Name", "CEEB")],
-        "_o int, col1 string, col2 string, col3 string",
-    )
-    body = rows.select(
-        F.lit(2).alias("_o"), F.col("college_id").alias("col1"), F.col("college_name").alias("col2"),
-        F.col("ceeb_code").alias("col3"),
-    )
-    out = header.unionByName(body).orderBy("_o", "col1", "col2", "col3").drop("_o")
-    # One file: a directory export is bounded by the number of colleges.
-    out.coalesce(1).write.mode("errorifexists").options(header="false", escape='"', nullValue="").csv(path)
+    """Write rows as one directory export: a title record, the header record, then the distinct rows in order.
+
+    Repeated rows go first, over the cluster, so the one file holds no more rows than there are colleges.
+    """
+    names = [F.col(c).alias(f"col{i}") for i, c in enumerate(("college_id", "college_name", "ceeb_code"), 1)]
+    body = rows.select(*names).distinct().select(F.lit(2).alias("part"), "*")
+    header = rows.sparkSession.createDataFrame([(0, title, None, None), (1, "College ID", "College Name", "CEEB")], body.schema)
+    out = header.unionByName(body).coalesce(1).sortWithinPartitions("part", "col1", "col2", "col3").drop("part")
+    out.write.mode("errorifexists").options(header="false", escape='"', nullValue="").csv(path)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,8 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and table versions.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a local
-    test run) is a private folder created and registered.
+    Read from ``spark.checkpoint.dir``. Only when the session has none is a private folder registered, below
+    ``hadoop.tmp.dir`` on the session's default file system, which all executors reach.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
@@ -43,10 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc_dir:
         # The context appends a random subfolder; use its parent for our files.
         return sc_dir.rstrip("/").rsplit("/", 1)[0]
-    local = tempfile.mkdtemp(prefix="recordflow-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(hadoop).makeQualified(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop.get("hadoop.tmp.dir"))
+    )
+    shared = f"{base.toString()}/recordflow-{uuid.uuid4().hex}"
+    spark.conf.set("spark.checkpoint.dir", shared)
+    spark.sparkContext.setCheckpointDir(shared)
+    return shared
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

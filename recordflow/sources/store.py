@@ -2,10 +2,11 @@
 
 Parquet cannot be updated in place, and overwriting a path that the same plan
 reads deletes the input before it is read. Every write therefore goes to a new
-version folder ``<root>/<table>/v<NNNNNN>``; a table's current version is named
-in ``<root>/<table>/_CURRENT``, which is replaced by an atomic rename only
-after the data is complete (and, where asked, after a key check passed). A
-failed or refused publish leaves the previous version current and readable.
+version folder ``<root>/<table>/v<NNNNNN>``. A version is published by a marker
+file of its own, ``<root>/<table>/_PUBLISHED_v<NNNNNN>``, written only after the data
+is complete (and, where asked, after a key check passed), and the highest published version is
+current. Publishing deletes and replaces nothing, so a table always has its latest
+published version, whatever fails.
 
 All file operations go through the Hadoop FileSystem of the session, so the
 same code works on HDFS, object stores and local disks.
@@ -13,20 +14,12 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class PublishRefused(RuntimeError):
-    """Raised when a check found problems and the new version was not published."""
-
-    def __init__(self, table: str, version: int, report: DataFrame):
-        super().__init__(f"{table}: version {version} not published, check reported problems")
-        self.table = table
-        self.version = version
-        self.report = report
+MARKER = "_PUBLISHED_v"
 
 
 class FileSystem:
@@ -47,33 +40,14 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isDirectory()]
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write ``text`` to ``path`` atomically (temporary file, then rename)."""
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = self._fs.create(self._path(tmp), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(self._path(path)):
-            self._fs.delete(self._path(path), False)
-        if not self._fs.rename(self._path(tmp), self._path(path)):
-            raise OSError(f"could not publish {path}")
-
-    def read_text(self, path: str) -> str | None:
+    def list_files(self, path: str) -> list[str]:
         if not self.exists(path):
-            return None
-        stream = self._fs.open(self._path(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isFile()]
+
+    def mark(self, path: str) -> None:
+        """Create an empty file."""
+        self._fs.create(self._path(path), True).close()
 
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
@@ -98,8 +72,8 @@ class TableStore:
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
     def current_version(self, table: str) -> int | None:
-        text = self.fs.read_text(f"{self._table_dir(table)}/_CURRENT")
-        return int(text.strip()) if text else None
+        names = self.fs.list_files(self._table_dir(table))
+        return max((int(n.removeprefix(MARKER)) for n in names if n.startswith(MARKER)), default=None)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The current (or a given) version of ``table``."""
@@ -119,7 +93,7 @@ class TableStore:
         return version
 
     def publish(self, table: str, version: int) -> None:
-        self.fs.write_text(f"{self._table_dir(table)}/_CURRENT", str(version))
+        self.fs.mark(f"{self._table_dir(table)}/{MARKER}{version:06d}")
 
     def write_and_publish(
         self,

@@ -1,10 +1,11 @@
 """Incremental loads: each newly landed export file is applied once.
 
-A file stream (``readStream`` over the landing folder, ``trigger(availableNow)``)
-hands each micro-batch to ``foreachBatch``. The batch function
+A file stream (``readStream`` over the landed table, ``trigger(availableNow)``)
+hands each micro-batch to ``foreachBatch``. An export may span several part files, which may fall into different
+micro-batches, so a batch only says which exports are new. The batch function
 
-1. drops export files already applied (a log of applied files, one folder per
-   micro-batch, read for earlier batches only),
+1. reads the exports that no earlier batch applied whole from the landed table. Copies of applied
+   exports are ignored; one that has gained records since fails the load, for it can't be applied twice,
 2. orders the new files (arrival order: landed_at, then export stamp, then
    name) and applies them with the same per-key folds as the batch jobs,
 3. writes the new table state as the version named after the micro-batch and
@@ -58,10 +59,14 @@ class StreamState:
         return self.spark.read.parquet(self.path(table, earlier[-1])) if earlier else None
 
     def applied_before(self, batch: int) -> DataFrame:
-        parts = [self.path("applied", b) for b in self._batches("applied") if b < batch]
-        if not parts:
-            return self.spark.createDataFrame([], "export_file string, high_water bigint")
-        return self.spark.read.parquet(*parts)
+        """All exports applied so far; each micro-batch carries the log forward."""
+        log = self.latest_before("applied", batch)
+        return self.spark.createDataFrame([], "export_file string, n_records bigint, high_water bigint") if log is None else log
+
+    def begin(self, table: str, initial: DataFrame) -> None:
+        """Store the state before the first micro-batch, unless an earlier run did."""
+        if not self._batches(table):
+            self.write(table, -1, initial)
 
     def final(self, table: str) -> DataFrame:
         done = self._batches(table)
@@ -70,21 +75,12 @@ class StreamState:
         return self.spark.read.parquet(self.path(table, done[-1]))
 
 
-def run_file_stream(
-    spark: SparkSession,
-    source_dir: str,
-    pattern: str,
-    schema_name: str,
-    checkpoint: str,
-    process: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Run ``process`` over every landed file not yet seen, then stop (``availableNow``)."""
-    reader = spark.readStream.schema(schema_ddl(schema_name)).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def run_file_stream(spark: SparkSession, source: str, schema_name: str, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Run ``process`` over every landed file of the table ``source`` not yet seen, then stop (``availableNow``)."""
+    # A file stream takes a folder or a pattern. As a pattern, the path fits a table of one file as well as a folder of part files.
     query = (
-        reader.parquet(source_dir)
+        spark.readStream.schema(schema_ddl(schema_name))
+        .parquet(f"{source[:-1]}[{source[-1]}]")
         .writeStream.trigger(availableNow=True)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process)
@@ -93,15 +89,22 @@ def run_file_stream(
     query.awaitTermination()
 
 
-def _new_rows(batch_df: DataFrame, state: StreamState, batch: int) -> DataFrame:
-    """Rows of files not applied by an earlier micro-batch."""
-    applied = state.applied_before(batch).select("export_file")
-    return batch_df.join(applied, ["export_file"], "left_anti")
+def _new_exports(landed: DataFrame, source: str, schema_name: str, state: StreamState, batch: int) -> DataFrame:
+    """The exports that appear in a micro-batch and weren't applied before, with all their records."""
+    seen = landed.select("export_file").distinct()
+    whole = state.spark.read.schema(schema_ddl(schema_name)).parquet(source).join(seen, ["export_file"], "left_semi")
+    applied = state.applied_before(batch)
+    now = whole.groupBy("export_file").agg(F.count_distinct("line_no").alias("n_now"))
+    grown = now.join(applied, ["export_file"]).filter("n_now > n_records").select("export_file").take(3)
+    if grown:
+        raise ValueError(f"exports gained records after they were applied: {[r.export_file for r in grown]}")
+    return whole.join(applied, ["export_file"], "left_anti")
 
 
 def _log_applied(state: StreamState, batch: int, rows: DataFrame, high_water: int = 0) -> None:
-    files = rows.select("export_file").distinct().withColumn("high_water", F.lit(high_water).cast("bigint"))
-    state.write("applied", batch, files)
+    files = rows.groupBy("export_file").agg(F.count_distinct("line_no").alias("n_records"))
+    log = state.applied_before(batch).unionByName(files.withColumn("high_water", F.lit(high_water).cast("bigint")))
+    state.write("applied", batch, log)
 
 
 def _arrival_order(rows: DataFrame) -> DataFrame:
@@ -114,15 +117,14 @@ def _arrival_order(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- aid
 
 def aid_stream(
-    spark: SparkSession, source_dir: str, pattern: str, catalog: DataFrame, initial: DataFrame, root: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, catalog: DataFrame, initial: DataFrame, root: str,
 ) -> DataFrame:
     """Apply each landed award export once, in arrival order, to the aid table; returns the final table."""
     state = StreamState(spark, root)
-    state.write("aid", -1, initial.select(*aid_plan.AID_COLUMNS))
+    state.begin("aid", initial.select(*aid_plan.AID_COLUMNS))
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        rows = _new_rows(batch_df, state, batch_id)
+        rows = _new_exports(batch_df, source, "award_exports", state, batch_id)
         staged = aid_plan.build_staging_per_file(rows, catalog)
         ordered = _arrival_order(staged)
         current = state.latest_before("aid", batch_id)
@@ -132,15 +134,14 @@ def aid_stream(
         state.write("aid", batch_id, merged.select(*aid_plan.AID_COLUMNS))
         _log_applied(state, batch_id, rows)
 
-    run_file_stream(spark, source_dir, pattern, "award_exports", f"{root}/_checkpoint", process, max_files_per_trigger)
+    run_file_stream(spark, source, "award_exports", f"{root}/_checkpoint", process)
     return state.final("aid")
 
 
 # --------------------------------------------------------------------------- applications
 
 def application_stream(
-    spark: SparkSession, source_dir: str, pattern: str, progress: DataFrame, results: DataFrame, root: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, progress: DataFrame, results: DataFrame, root: str,
 ) -> StreamState:
     """Stage and apply each landed application export once, in arrival order.
 
@@ -149,13 +150,13 @@ def application_stream(
     New results ids continue from a high-water mark that deletes never lower.
     """
     state = StreamState(spark, root)
-    state.write("progress", -1, progress.select(*app.PROGRESS_COLUMNS))
-    state.write("results", -1, results.select(*app.RESULTS_COLUMNS))
+    state.begin("progress", progress.select(*app.PROGRESS_COLUMNS))
+    state.begin("results", results.select(*app.RESULTS_COLUMNS))
     start_mark = app.high_water_mark(results)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         applied = state.applied_before(batch_id)
-        rows = batch_df.join(applied.select("export_file"), ["export_file"], "left_anti")
+        rows = _new_exports(batch_df, source, "application_exports", state, batch_id)
         staged = app.stage(app.tokens_cleared(app.landing_rows(rows)))
         accepted = app.batch_order(staged.filter(~F.col("rejected")), arrival=True).cache()
         mark = max(start_mark, int(applied.agg(F.max("high_water")).first()[0] or 0))
@@ -168,29 +169,25 @@ def application_stream(
         state.write("results", batch_id, new_results)
         state.write("deleted", batch_id, deleted)
         state.fs.delete(state.path("results_replay", batch_id))
-        _log_applied(state, batch_id, landing_files(rows), mark + app.ids_used(accepted))
+        _log_applied(state, batch_id, app.landing_rows(rows), mark + app.ids_used(accepted))
         accepted.unpersist()
 
-    run_file_stream(spark, source_dir, pattern, "application_exports", f"{root}/_checkpoint", process, max_files_per_trigger)
+    run_file_stream(spark, source, "application_exports", f"{root}/_checkpoint", process)
     return state
 
 
-def landing_files(rows: DataFrame) -> DataFrame:
-    return app.landing_rows(rows).select("export_file").distinct()
-
-
 def ingest_audit_stream(
-    spark: SparkSession, source_dir: str, pattern: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, root: str
 ) -> DataFrame:
     """One audit row per landed application export, written when the file is first seen."""
     state = StreamState(spark, root)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        rows = app.landing_rows(_new_rows(batch_df, state, batch_id))
+        rows = app.landing_rows(_new_exports(batch_df, source, "application_exports", state, batch_id))
         state.write("audit", batch_id, app.ingest_audit(rows))
         _log_applied(state, batch_id, rows)
 
-    run_file_stream(spark, source_dir, pattern, "application_exports", f"{root}/_checkpoint", process, max_files_per_trigger)
+    run_file_stream(spark, source, "application_exports", f"{root}/_checkpoint", process)
     parts = [state.path("audit", b) for b in state._batches("audit")]
     return spark.read.parquet(*parts) if parts else spark.createDataFrame([], app.INGEST_AUDIT_DDL)
 
@@ -198,19 +195,19 @@ def ingest_audit_stream(
 # --------------------------------------------------------------------------- directory
 
 def directory_stream(
-    spark: SparkSession, source_dir: str, pattern: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, root: str
 ) -> DataFrame:
     """Append each landed directory export once, files in name order; returns the final directory."""
     state = StreamState(spark, root)
-    state.write("directory", -1, spark.createDataFrame([], "college_id string, college_name string, ceeb_code string"))
+    state.begin("directory", spark.createDataFrame([], "college_id string, college_name string, ceeb_code string"))
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        rows = _new_rows(batch_df, state, batch_id)
+        rows = _new_exports(batch_df, source, "college_exports", state, batch_id)
         current = state.latest_before("directory", batch_id)
         records = directory_plan.directory_records(rows).select("export_file", "line_no", *directory_plan.DIRECTORY_COLUMNS)
         state.write("directory", batch_id, directory_plan.append_new(current, records))
         _log_applied(state, batch_id, rows)
 
-    run_file_stream(spark, source_dir, pattern, "college_exports", f"{root}/_checkpoint", process, max_files_per_trigger)
+    run_file_stream(spark, source, "college_exports", f"{root}/_checkpoint", process)
     return state.final("directory")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.components import connected_components
 from recordflow.operators.dedup import first_non_null_per_key, first_per_key
 from recordflow.operators.headers import bind_by_header
-from recordflow.operators.html import cell_after_label, links_with_class, span_text, url_id
+from recordflow.operators.html import cell_after_label, decoded_text, links_with_class, span_text, url_id
 from recordflow.operators.merge import delete_matched, deleted_audit, insert_missing, upsert
 from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_upsert
@@ -188,7 +188,7 @@ DETAIL_NA = '<span class="collegename">Cole</span><table><tbody><tr><td>CEEB Cod
 
 def test_links_of_one_class_in_document_order(spark):
     df = spark.createDataFrame([(INDEX_PAGE,)], "html string")
-    links = df.select(links_with_class("html", "dark11").alias("l")).first().l
+    links = df.select(F.explode(links_with_class("html", "dark11")).alias("l")).select("l.href", decoded_text("l.link_text").alias("link_text")).collect()
     assert [(x.href, x.link_text) for x in links] == [
         ("/colleges/view?cid=100001", "Able & Baker"),
         ("/colleges/view?cid=100002", "Cole"),
@@ -202,6 +202,19 @@ def test_detail_fields_survive_malformed_markup(spark):
     assert [(r.n, r.c) for r in got] == [("Able & Baker College", "0434"), ("Cole", "N/A"), (None, None)]
 
 
+def test_page_fields_survive_long_blanks_open_tags_and_entities(spark):
+    blanks = " " * 60_000
+    page = (
+        f"<a class=nav href='/x'>Menu <a class='dark11' href=\"/view?cid=1&amp;x=2\">Caf&eacute; &#231;a &ndash; <b>one</a>"
+        f"<span class='collegename-short'>No</span><span class='collegename'>{blanks}&Eacute;cole{blanks}</span>"
+        f"<table><tr><td>{blanks}x{blanks}y<td><b> CEEB Code&nbsp;<td>{blanks}12&#51;4</tr></table>"
+    )
+    df = spark.createDataFrame([(page,)], "html string")
+    link = df.select(F.explode(links_with_class("html", "dark11")).alias("l")).select("l.href", decoded_text("l.link_text").alias("t")).collect()
+    assert [tuple(r) for r in link] == [("/view?cid=1&amp;x=2", "Café ça – one")]
+    assert tuple(df.select(span_text("html", "collegename"), cell_after_label("html", "CEEB Code")).first()) == ("École", "1234")
+
+
 def test_url_id_takes_four_to_six_word_characters(spark):
     urls = ["/view?cid=123", "/view?cid=1234", "/view?cid=1234567", "/view?x=123456", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(url_id("u")).collect()]

@@ -66,15 +66,15 @@ def test_aid_stream_equals_files_applied_in_arrival_order(spark, tables_dir):
     order = sorted(files, key=lambda f: (min(r["landed_at"] for r in files[f]), files[f][0]["stamp"], f))
     initial = [r.asDict() for r in read_table(spark, tables_dir, "aid_current").collect()]
     want = bag(sequential_aid(initial, [files[f] for f in order]))
-    got = aid_stream(spark, tables_dir, "award_exports.parquet", catalog, read_table(spark, tables_dir, "aid_current"),
+    got = aid_stream(spark, f"{tables_dir}/award_exports.parquet", catalog, read_table(spark, tables_dir, "aid_current"),
                      fresh_root(spark, "aid-stream-test")).collect()
     assert bag(got) == want
 
 
 def test_directory_stream_restart_applies_nothing_twice(spark, tables_dir):
     root = fresh_root(spark, "directory-stream-test")
-    first = directory_stream(spark, tables_dir, "college_exports.parquet", root).collect()
-    again = directory_stream(spark, tables_dir, "college_exports.parquet", root).collect()
+    first = directory_stream(spark, f"{tables_dir}/college_exports.parquet", root).collect()
+    again = directory_stream(spark, f"{tables_dir}/college_exports.parquet", root).collect()
     assert Counter(map(tuple, again)) == Counter(map(tuple, first))
     assert len(first) > 0
 
@@ -99,3 +99,52 @@ def test_application_stream_equals_arrival_order_replay(spark, tables_dir):
     got = {tuple(r[c] for c in cols): (r.n_stamp_order, r.n_arrival_order)
            for r in A.late_arrival_divergence(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_streams_read_folders_of_part_files_and_resume(spark, tables_dir, tmp_path):
+    """Exports span part files; a later call with the same state applies only the export that landed since."""
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from recordflow.streaming import jobs
+
+    stream_of = {
+        "award_exports": jobs.aid_stream_load,
+        "application_exports": jobs.application_stream_load,
+        "college_exports": jobs.directory_stream_load,
+    }
+    for name in ("award_catalog", "aid_current", "progress_current", "results_current"):
+        shutil.copy(f"{tables_dir}/{name}.parquet", tmp_path)
+    last = {}
+    for name in stream_of:
+        rows = pq.read_table(f"{tables_dir}/{name}.parquet")
+        # The export applied last comes in a second delivery.
+        by = rows.group_by("export_file").aggregate([("landed_at", "min")]) if "landed_at" in rows.column_names else rows
+        order = [("landed_at_min", "ascending")] if "landed_at_min" in by.column_names else []
+        files = [f for f in by.sort_by([*order, ("export_file", "ascending")])["export_file"].to_pylist() if f.startswith("landing/") or name == "college_exports"]
+        later = pc.equal(rows["export_file"], files[-1])
+        last[name] = rows.filter(later)
+        early = rows.filter(pc.invert(later))
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for part in range(3):
+            pq.write_table(early.filter(pa.array([i % 3 == part for i in range(early.num_rows)])), folder / f"part-{part}.parquet")
+    bags = {}
+    for name, load in stream_of.items():
+        state = fresh_root(spark, f"resume-{name}")
+        before = load(spark, str(tmp_path), state).count()
+        pq.write_table(last[name], tmp_path / f"{name}.parquet" / "part-3.parquet")
+        got = load(spark, str(tmp_path), state)
+        columns = [c for c in got.columns if c != "row_id"]
+        bags[name] = Counter(map(tuple, got.select(*columns).collect()))
+        assert before > 0
+        assert bags[name] == Counter(map(tuple, load(spark, tables_dir).select(*columns).collect())), name
+    # One more delivery of an applied export with a record that it didn't have.
+    extra = last["college_exports"].slice(0, 1)
+    extra = extra.set_column(extra.schema.get_field_index("line_no"), "line_no", pa.array([10**6], extra.schema.field("line_no").type))
+    pq.write_table(extra, tmp_path / "college_exports.parquet" / "part-4.parquet")
+    with pytest.raises(Exception, match="gained records"):
+        jobs.directory_stream_load(spark, str(tmp_path), state)
