@@ -5,17 +5,19 @@ five preceding bytes has a Krichevsky-Trofimov estimate from its counts, and the
 weights that follow from how well each depth codes the training texts. The negative logarithm of a text's probability
 is its code length.
 
-The model grows with the training texts, so no task holds all of it. Texts are dealt to blocks. A block lists the contexts
-and words it needs, these lists are summed into the counts of the model, and each block gets back what it asked for.
+The model grows with the training texts, so no task holds all of it. Each task bundles its texts into blocks. A block lists the
+contexts and words it needs, these lists are summed into the counts of the model, and each block gets back what it asked for.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ from recordflow.llm.tables import schema_with, store, text_blocks, texts_of, utf
 DEPTH = 5
 # Stands before and after each text; no UTF-8 text holds it.
 EDGE = 0xFF
-BLOCK = 16_000_000
-# The key of the end of a text among the words' hashes.
-END_WORD = 0
+BLOCK = 48_000_000
+# Bytes of text in the arrays that a task holds at once.
+STEP = 1_000_000
+# Keys of words have the sign bit, keys of bytes don't; this one stands for the end of a text.
+WORD = -(1 << 63)
 HALF = math.log(0.5)
 
 
@@ -66,8 +70,8 @@ def byte_keys(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
 def word_keys(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of every word, and of the end of every text."""
     folded, starts, stops, owner = word_spans(data, begins[:-1], WORDS)
-    hashes = word_hashes(folded, starts, stops).view(np.int64)
-    ends = np.full(len(begins) - 1, END_WORD, np.int64)
+    hashes = word_hashes(folded, starts, stops).view(np.int64) | WORD
+    ends = np.full(len(begins) - 1, WORD, np.int64)
     return np.concatenate([hashes, ends]), np.concatenate([owner, np.arange(len(ends))])
 
 
@@ -172,16 +176,16 @@ class Trunk:
 
 
 def _whole(batches) -> tuple[np.ndarray, np.ndarray]:
-    table = pa.Table.from_batches(list(batches), pa.schema([("key", pa.int64()), ("n", pa.int64())]))
-    order = np.argsort(table["key"].to_numpy())
-    return table["key"].to_numpy()[order], table["n"].to_numpy()[order].astype(float)
+    parts = [np.zeros((2, 0), np.int64), *(np.stack([c.to_numpy() for c in batch.columns]) for batch in batches)]
+    keys, n = np.concatenate(parts, axis=1)
+    order = np.argsort(keys)
+    return keys[order], n[order].astype(float)
 
 
 def byte_model(counts: DataFrame) -> DataFrame:
     """``(key, value)``: the log10 probability of every ``(key, n)``, where ``n`` is its count in training."""
     # Contexts that agree in their two nearest bytes lie in one partition; there are at most 2**16 such sets.
-    dealt = store(counts.repartition(F.shiftright("key", 8 * (DEPTH - 1))), "counts")
-    dealt = dealt.repartition(F.shiftright("key", 8 * (DEPTH - 1)))
+    dealt = counts.select("key", "n").repartition(F.shiftright("key", 8 * (DEPTH - 1)))
 
     def sums(batches):
         keys, n = _whole(batches)
@@ -202,6 +206,31 @@ def byte_model(counts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(values, "key long, value double")
 
 
+def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack record batches into compressed Arrow streams of ``BLOCK`` bytes of text or a little more."""
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in held:
+                stream.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
+
+    for part in text_blocks(batches):
+        held.append(part)
+        size += pc.sum(pc.binary_length(part.column("text"))).as_py()
+        if size >= BLOCK:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
+
+def unbundle(texts: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    return pa.ipc.open_stream(texts.as_buffer())
+
+
 def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs`` with two log10 probabilities of its text, whose letters A-Z count as a-z.
 
@@ -212,46 +241,44 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id
     """
     texts = texts_of(docs, id_column, text_column)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == held_out_remainder
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK)).alias("block")
-    texts = texts.select("doc_id", held_out.alias("held_out"), "text", block)
-
-    def ask(table: pa.Table) -> pa.Table:
-        asked: dict[bool, list] = {False: [], True: []}
-        for part in text_blocks(table.to_batches()):
-            data, begins = utf8(part.column("text"))
-            trains = 1.0 - part.column("held_out").to_numpy(zero_copy_only=False)
-            for word, find in ((False, byte_keys), (True, word_keys)):
-                keys, owner = find(data, begins)
-                asked[word].append(_tally(keys, trains[owner]))
-        out = []
-        for word, parts in asked.items():
-            keys, n = _tally(*map(np.concatenate, zip(*parts, strict=True)))
-            out.append(pa.table({"block": pa.repeat(table["block"][0], len(keys)), "word": pa.repeat(word, len(keys)), "key": keys, "n": n.astype(np.int64)}))
-        return pa.concat_tables(out)
-
-    asked = store(texts.groupBy("block").applyInArrow(ask, "block long, word boolean, key long, n long"), "asked")
-    summed = asked.groupBy("word", "key").agg(F.sum("n").alias("n"))
-    words = store(summed.filter("word").select("key", F.col("n").cast("double").alias("value")), "words")
-    tokens, kinds = words.filter("value > 0").agg(F.coalesce(F.sum("value"), F.lit(0.0)), F.count("*")).first()
-    model = store(byte_model(summed.filter("not word").select("key", "n")), "model")
-    known = words.withColumn("word", F.lit(True)).unionByName(model.withColumn("word", F.lit(False)))
-    answers = asked.select("block", "word", "key").join(known, ["word", "key"])
+    texts = texts.select("doc_id", held_out.alias("held_out"), "text")
+    blocks = store(texts.mapInArrow(bundle, "texts binary").withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+    def ask(batches):
+        for batch in batches:
+            for packed, block in zip(*(batch.column(c) for c in ("texts", "block")), strict=True):
+                parts = []
+                for part in text_blocks(unbundle(packed), STEP):
+                    data, begins = utf8(part.column("text"))
+                    trains = 1.0 - part.column("held_out").to_numpy(zero_copy_only=False)
+                    parts += [_tally(keys, trains[owner]) for keys, owner in (byte_keys(data, begins), word_keys(data, begins))]
+                keys, n = _tally(*map(np.concatenate, zip(*parts, strict=True)))
+                order = np.argsort(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[order]), pa.repeat(block, len(keys)), pa.array(n[order].astype(np.int64))], names=["key", "block", "n"]
+                )
+
+    asked = blocks.mapInArrow(ask, "key long, block long, n long").repartition("key")
+    asked = store(asked.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "asked")
+    is_word = F.col("key") < 0
+    tokens, kinds = asked.filter(is_word & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    values = store(byte_model(asked.filter(~is_word)), "values")
+    answers = asked.filter(~is_word).join(values, "key").select("key", "value", "blocks").unionByName(
+        asked.filter(is_word).select("key", F.col("n").cast("double").alias("value"), "blocks")
+    )
+    answers = answers.select(F.explode("blocks").alias("block"), "key", "value")
     least = tokens + 0.5 * (kinds + 1)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        word = answers["word"].to_numpy()
-        keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
-        places = {w: pd.Index(keys[word == w]) for w in (False, True)}
-        value = {w: values[word == w] for w in (False, True)}
+        places, value = pd.Index(answers["key"].to_numpy()), answers["value"].to_numpy()
         out = []
-        for part in text_blocks(table.to_batches()):
+        for part in text_blocks(unbundle(table["texts"][0]), STEP):
             data, begins = utf8(part.column("text"))
             n = part.num_rows
             keys, owner = byte_keys(data, begins)
-            total = np.bincount(owner, value[False][places[False].get_indexer(keys)], n)
+            total = np.bincount(owner, value[places.get_indexer(keys)], n)
             keys, owner = word_keys(data, begins)
-            count = value[True][places[True].get_indexer(keys)]
+            count = value[places.get_indexer(keys)]
             size = np.diff(begins)
             bits = np.where(size > 0, -total * math.log2(10) / np.maximum(size, 1), np.nan)
             columns = {
@@ -271,4 +298,4 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id
         texts.schema["doc_id"].dataType,
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double",
     )
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
