@@ -8,6 +8,7 @@ the next stage's ``docs``. All but the last stage return the columns of ``docs``
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,11 @@ ROW = "row of the stage"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """Rows read from files are told apart by their place in them; rows of other origin are stored with numbers."""
+    try:
+        return docs.withColumn(ROW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def _only(rows: DataFrame, keep: DataFrame) -> DataFrame:

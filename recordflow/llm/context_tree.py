@@ -12,7 +12,9 @@ contexts and words it needs, these lists are summed into the counts of the model
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -207,28 +209,39 @@ def byte_model(counts: DataFrame) -> DataFrame:
 
 
 def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack record batches into compressed Arrow streams of ``BLOCK`` bytes of text or a little more."""
-    held, size = [], 0
-
-    def packed() -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            for batch in held:
-                stream.write_batch(batch)
-        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
-
+    """Pack record batches into compressed Arrow streams; streams of one ``block`` hold ``BLOCK`` bytes of text or a little more."""
+    block, size = None, 0
     for part in text_blocks(batches):
-        held.append(part)
+        if block is None or size >= BLOCK:
+            block, size = uuid.uuid4().int >> 65, 0
         size += pc.sum(pc.binary_length(part.column("text"))).as_py()
-        if size >= BLOCK:
-            yield packed()
-            held, size = [], 0
-    if held:
-        yield packed()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(part)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
 
 
-def unbundle(texts: pa.Scalar) -> Iterator[pa.RecordBatch]:
-    return pa.ipc.open_stream(texts.as_buffer())
+def unbundle(texts: Iterator[pa.Scalar]) -> Iterator[pa.RecordBatch]:
+    """The record batches of some streams, cut into steps."""
+    for stream in texts:
+        yield from text_blocks(pa.ipc.open_stream(stream.as_buffer()), STEP)
+
+
+def _requests(block: int, texts: Iterator[pa.Scalar]) -> pa.RecordBatch:
+    """All keys of a block's texts, with their numbers in training texts."""
+    keys, n = np.zeros(0, np.int64), np.zeros(0)
+    waiting = []
+    for part in chain(unbundle(texts), [None]):
+        if part is not None:
+            data, begins = utf8(part.column("text"))
+            trains = 1.0 - part.column("held_out").to_numpy(zero_copy_only=False)
+            waiting += [_tally(k, trains[owner]) for k, owner in (byte_keys(data, begins), word_keys(data, begins))]
+        if part is None or len(waiting) >= 12:
+            keys, n = _tally(*map(np.concatenate, zip((keys, n), *waiting, strict=True)))
+            waiting = []
+    order = np.argsort(keys)
+    columns = [pa.array(keys[order]), pa.repeat(pa.scalar(block, pa.int64()), len(keys)), pa.array(n[order].astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, names=["key", "block", "n"])
 
 
 def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -242,24 +255,16 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id
     texts = texts_of(docs, id_column, text_column)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == held_out_remainder
     texts = texts.select("doc_id", held_out.alias("held_out"), "text")
-    blocks = store(texts.mapInArrow(bundle, "texts binary").withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = store(texts.mapInArrow(bundle, "block long, texts binary"), "blocks")
 
     def ask(batches):
-        for batch in batches:
-            for packed, block in zip(*(batch.column(c) for c in ("texts", "block")), strict=True):
-                parts = []
-                for part in text_blocks(unbundle(packed), STEP):
-                    data, begins = utf8(part.column("text"))
-                    trains = 1.0 - part.column("held_out").to_numpy(zero_copy_only=False)
-                    parts += [_tally(keys, trains[owner]) for keys, owner in (byte_keys(data, begins), word_keys(data, begins))]
-                keys, n = _tally(*map(np.concatenate, zip(*parts, strict=True)))
-                order = np.argsort(keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[order]), pa.repeat(block, len(keys)), pa.array(n[order].astype(np.int64))], names=["key", "block", "n"]
-                )
+        rows = (row for batch in batches for row in zip(batch.column("block").to_pylist(), batch.column("texts"), strict=True))
+        for block, run in groupby(rows, lambda row: row[0]):
+            yield _requests(block, (texts for _, texts in run))
 
     asked = blocks.mapInArrow(ask, "key long, block long, n long").repartition("key")
-    asked = store(asked.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "asked")
+    # The rows of a block may be read by two tasks, which then both ask for it.
+    asked = store(asked.groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")), "asked")
     is_word = F.col("key") < 0
     tokens, kinds = asked.filter(is_word & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     values = store(byte_model(asked.filter(~is_word)), "values")
@@ -272,7 +277,7 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, folds: int = 5, id
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         places, value = pd.Index(answers["key"].to_numpy()), answers["value"].to_numpy()
         out = []
-        for part in text_blocks(unbundle(table["texts"][0]), STEP):
+        for part in unbundle(table["texts"]):
             data, begins = utf8(part.column("text"))
             n = part.num_rows
             keys, owner = byte_keys(data, begins)
