@@ -13,7 +13,7 @@ awards reference it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import classify as C
@@ -302,6 +302,22 @@ def award_amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def award_renewals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards that a student holds under one name in two consecutive exports of a cohort, with the change in amount."""
+    exports = read_table(spark, tables_dir, "award_exports")
+    # Exports of one cohort agree in their names up to the 15 characters of the stamp and the ending.
+    cohort = F.expr("substring(export_file, 1, length(export_file) - 19)")
+    in_order = Window.partitionBy(cohort).orderBy(file_stamp("export_file"), "export_file")
+    files = exports.select("export_file").distinct().withColumn("prev_file", F.lag("export_file").over(in_order))
+    award = ["local_student_id", "scholarship_name"]
+    amounts = exports.dropna(subset=award).groupBy("export_file", *award).agg(F.sum_distinct("scholarship_amount").cast("decimal(22,2)").alias("amount"))
+    before = amounts.select(F.col("export_file").alias("prev_file"), *award, F.col("amount").alias("prev_amount"))
+    change = (F.col("amount") - F.col("prev_amount")).cast("decimal(22,2)")
+    return amounts.join(files, "export_file").join(before, ["prev_file", *award]).select(
+        *award, "export_file", "prev_file", "prev_amount", "amount", change.alias("amount_change")
+    )
+
+
 def award_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     awards = read_table(spark, tables_dir, "award_exports").filter(F.col("scholarship_name").isNotNull())
     per_name = awards.groupBy("scholarship_name").agg(count_rows().alias("n"))

@@ -25,6 +25,7 @@ from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
 from recordflow.sources.csv import by_file_blocks, read_load_layout, write_load_layout
+from recordflow.sources.store import TableStore
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
 
 TEXT = APPLICATION_TEXT_COLUMNS
@@ -203,8 +204,7 @@ def load_applications(
     staged: DataFrame,
     progress: DataFrame,
     results: DataFrame,
-    store,
-    outputs: tuple[str, ...] = ("progress", "results", "deleted"),
+    store: TableStore,
     arrival: bool = False,
 ) -> dict[str, DataFrame]:
     """Replay the accepted staged files into progress and results; publish checked versions.
@@ -213,25 +213,19 @@ def load_applications(
     of staging before the replays), the merges read it back, and it is dropped
     once the new versions are written. Progress and results versions are published
     only when their key checks are empty; the deleted rows are always kept for
-    review. Returns the requested outputs as written.
+    review. Returns ``progress``, ``results`` and ``deleted`` as written.
     """
-    store.write_and_publish("staging", staged)
-    accepted = batch_order(store.read("staging").filter(~F.col("rejected")), arrival)
-    out: dict[str, DataFrame] = {}
-    if "progress" in outputs:
-        v, _ = store.write_and_publish("progress", replay_progress(progress, accepted), check=progress_key_report)
-        out["progress"] = store.read("progress", v)
-    if "results" in outputs or "deleted" in outputs:
-        # The new results and the deleted rows come from one fold: store it once, then split.
-        store.write_and_publish("results_replay", replay_results_tagged(results, accepted, high_water_mark(results)))
-        new, audit = split_results(store.read("results_replay"))
-        v, _ = store.write_and_publish("results", new, check=results_key_report)
-        out["results"] = store.read("results", v)
-        if "deleted" in outputs:
-            dv, _ = store.write_and_publish("deleted", audit)
-            out["deleted"] = store.read("deleted", dv)
-        store.drop("results_replay")
-    store.drop("staging")
+    scratch = run_store(spark, "application_scratch")
+    scratch.write_and_publish("staging", staged)
+    accepted = batch_order(scratch.read("staging").filter(~F.col("rejected")), arrival)
+    tables = {"progress": (replay_progress(progress, accepted), progress_key_report)}
+    # The new results and the deleted rows come from one fold: store it once, then split.
+    scratch.write_and_publish("results_replay", replay_results_tagged(results, accepted, high_water_mark(results)))
+    new, audit = split_results(scratch.read("results_replay"))
+    tables |= {"results": (new, results_key_report), "deleted": (audit, None)}
+    out = {name: store.read(name, store.write_and_publish(name, df, check=check)[0]) for name, (df, check) in tables.items()}
+    scratch.drop("results_replay")
+    scratch.drop("staging")
     return out
 
 
@@ -343,32 +337,61 @@ def application_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_state(staged_landing(_exports(spark, tables_dir)))
 
 
-def _load(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...], job: str) -> dict[str, DataFrame]:
-    return load_applications(
-        spark, staged_landing(_exports(spark, tables_dir)),
-        read_table(spark, tables_dir, "progress_current"), read_table(spark, tables_dir, "results_current"),
-        run_store(spark, job), outputs,
-    )
+def _load(spark: SparkSession, tables_dir: str, job: str, store_dir: str | None = None) -> dict[str, DataFrame]:
+    """The whole load. With ``store_dir``, it builds on the tables that the load before published there."""
+    store = TableStore(spark, store_dir) if store_dir else run_store(spark, job)
+
+    def current(name: str) -> DataFrame:
+        known = store.current_version(name) is not None
+        return store.read(name) if known else read_table(spark, tables_dir, f"{name}_current")
+
+    return load_applications(spark, staged_landing(_exports(spark, tables_dir)), current("progress"), current("results"), store)
 
 
-def application_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, ("progress", "results", "deleted"), "application_load")["progress"]
+def application_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, "application_load", store_dir)["progress"]
 
 
-def application_results_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, ("results", "deleted"), "application_results_load")["results"]
+def application_results_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, "application_results_load", store_dir)["results"]
 
 
 def application_deletion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, ("results", "deleted"), "application_deletion_audit")["deleted"]
+    return _load(spark, tables_dir, "application_deletion_audit")["deleted"]
 
 
 def progress_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress_key_report(_load(spark, tables_dir, ("progress",), "progress_key_check")["progress"])
+    return progress_key_report(_load(spark, tables_dir, "progress_key_check")["progress"])
 
 
 def results_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results_key_report(_load(spark, tables_dir, ("results",), "results_key_check")["results"])
+    return results_key_report(_load(spark, tables_dir, "results_key_check")["results"])
+
+
+def results_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications whose results history skips a stage, after the results load.
+
+    ``submitted`` is missing where a result has no submission row, ``accepted`` where a student attends without
+    that result; ``later_since`` is the earliest date of the later stage.
+    """
+    history = application_results_load(spark, tables_dir).filter("local_student_id is not null and college_id is not null")
+    word = F.lower(F.trim("application_results_status"))
+    submission = is_missing("application_results_status") | (word == "")
+    attends = F.lower(F.trim("attending")).eqNullSafe("yes")
+    per = history.groupBy(*KEYS).agg(
+        F.max(submission).alias("submitted"),
+        F.array_sort(F.collect_set(F.when(~submission, word))).alias("results"),
+        F.min(F.when(~submission, F.col("date_of_status"))).alias("result_since"),
+        F.max(attends).alias("attends"),
+        F.min(F.when(attends, F.col("date_of_status"))).alias("attends_since"),
+    )
+    gaps = F.array(
+        F.when(~F.col("submitted") & (F.size("results") > 0), F.struct(F.lit("submitted").alias("stage"), F.col("result_since").alias("since"))),
+        F.when(F.col("attends") & ~F.array_contains("results", "accepted"), F.struct(F.lit("accepted").alias("stage"), F.col("attends_since").alias("since"))),
+    )
+    return per.select(*KEYS, "results", F.explode(F.array_compact(gaps)).alias("gap")).select(
+        *KEYS, F.col("gap.stage").alias("missing_stage"), F.col("gap.since").alias("later_since"), "results"
+    )
 
 
 def progress_change_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
