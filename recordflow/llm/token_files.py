@@ -97,7 +97,10 @@ def write_token_files(
         end = np.array([end_id], kind)
         return [np.concatenate([ids.astype(kind), end]).tobytes() for ids in counter.encode(texts)]
 
-    sample = [r["text"] for r in texts.orderBy(F.xxhash64("doc_id")).limit(SAMPLE).select("text").collect()]
+    # Ids are hashed and ordered without their texts, so few texts come to the driver.
+    place = F.xxhash64("doc_id")
+    last = texts.select(place.alias("place")).orderBy("place").limit(SAMPLE).agg(F.max("place")).first()[0]
+    sample = [r["text"] for r in texts.filter(place <= F.lit(last)).select("text").limit(SAMPLE).collect()]
     dictionary = train_dictionary(serialised(sample, token_counter(tokenizer_file))).as_bytes()
     digest = hashlib.sha256(dictionary).digest()
     with files.open_output_stream(f"{base}/{digest.hex()}.zdict") as stream:
