@@ -24,6 +24,7 @@ from recordflow.operators.headers import bind_by_header
 from recordflow.operators.merge import upsert
 from recordflow.plans.common import count_rows, dollars, null_safe_join, run_store
 from recordflow.sources.jdbc import replace_table
+from recordflow.sources.store import TableStore
 from recordflow.sources.tables import read_table
 
 AID_COLUMNS = [
@@ -370,9 +371,13 @@ def load_aid(
     return store.read("aid", version), report
 
 
-def aid_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aid_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the latest exports. With ``store_dir``, the load builds on the table that the load before published there."""
     awards, catalog = _inputs(spark, tables_dir)
-    new, _ = load_aid(spark, awards, catalog, read_table(spark, tables_dir, "aid_current"), run_store(spark, "aid_load"))
+    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "aid_load")
+    known = store.current_version("aid") is not None
+    target = store.read("aid") if known else read_table(spark, tables_dir, "aid_current")
+    new, _ = load_aid(spark, awards, catalog, target, store)
     return new
 
 
@@ -405,10 +410,10 @@ def aid_staging_db_write(
     return staged
 
 
-def aid_cohort_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the aid table from one export per class year, replacing all previous contents."""
+def aid_cohort_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the aid table from one export per class year, replacing all contents of the one in ``store_dir``."""
     awards, catalog = _inputs(spark, tables_dir)
-    store = run_store(spark, "aid_backfill")
+    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "aid_backfill")
     rebuilt = build_staging(latest_file_per_class_year(awards), catalog)
     version, _ = store.write_and_publish("aid", rebuilt)
     return store.read("aid", version)

@@ -33,6 +33,24 @@ def test_second_load_builds_on_the_first(spark, data_dir, tmp_path):
         assert Counter(map(tuple, second[name].collect())) == Counter(map(tuple, want[name].collect()))
 
 
+def test_second_aid_load_builds_on_the_first(spark, data_dir, tmp_path):
+    # Without repeated keys, so that the key check lets the new version be published.
+    tables, later = tmp_path / "tables", tmp_path / "later"
+    exports = read_table(spark, f"{data_dir}/sf0.001", "award_exports").dropna(subset=aid.AID_KEYS).dropDuplicates(aid.AID_KEYS)
+    for folder in (tables, later):
+        exports.write.parquet(f"{folder}/award_exports.parquet")
+        read_table(spark, f"{data_dir}/sf0.001", "award_catalog").write.parquet(f"{folder}/award_catalog.parquet")
+    current = read_table(spark, f"{data_dir}/sf0.001", "aid_current").dropna(subset=aid.AID_KEYS).dropDuplicates(aid.AID_KEYS)
+    current.write.parquet(f"{tables}/aid_current.parquet")
+    store = f"{checkpoint_root(spark)}/lasting-{uuid.uuid4().hex}"
+    first = aid.aid_load(spark, str(tables), store)
+    assert TableStore(spark, store).current_version("aid") == 1
+    first.write.parquet(f"{later}/aid_current.parquet")
+    second = aid.aid_load(spark, str(tables), store)
+    assert TableStore(spark, store).current_version("aid") == 2
+    assert Counter(map(tuple, second.collect())) == Counter(map(tuple, aid.aid_load(spark, str(later)).collect()))
+
+
 def test_results_history_gaps(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     history = defaultdict(list)
