@@ -24,7 +24,7 @@ from recordflow.operators.dedup import first_per_key
 from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
-from recordflow.sources.csv import by_file_blocks, read_load_layout, write_load_layout
+from recordflow.sources.csv import by_file_blocks, csv_select_scan, read_load_layout, write_load_layout
 from recordflow.sources.store import TableStore
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
 
@@ -78,10 +78,10 @@ def active_flag() -> F.Column:
 
 # --------------------------------------------------------------------------- staging
 
-def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
-    """Staged rows of each export file (input: rows with missing-value spellings cleared).
+def keep_rows(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
+    """The row that staging keeps per export file, student and college, with its file's ``stamp``.
 
-    Columns: the staging layout plus ``landed_at``, ``class_year`` and ``stamp``.
+    Input: rows with missing-value spellings cleared.
     """
     flagged = rows.withColumn("active_flag", active_flag()).withColumn(
         "file_date", load_date if load_date is not None else stamp_date("export_file")
@@ -89,12 +89,25 @@ def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
     kept = first_per_key(
         flagged, ["export_file", *KEYS], [F.lit(1) - F.col("active_flag"), F.col("line_no")]
     )
-    kept = kept.withColumn("_rank", F.col("active_flag").cast("long") * _ACTIVE_RANK + F.col("line_no"))
+    return kept.withColumn("stamp", file_stamp("export_file"))
+
+
+def over_limit() -> F.Column:
+    """Whether any value of the row is longer than its column limit."""
     too_long = F.lit(False)
     for c, limit in LIMITS.items():
         too_long = too_long | F.coalesce(F.length(c) > limit, F.lit(False))
-    numbered = ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": too_long})
-    return numbered.drop("_rank").withColumn("stamp", file_stamp("export_file"))
+    return too_long
+
+
+def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
+    """The kept rows of each export file, numbered, with the files to reject marked.
+
+    Columns: the staging layout plus ``stamp`` and the other columns of ``rows``.
+    """
+    rank = F.col("active_flag").cast("long") * _ACTIVE_RANK + F.col("line_no")
+    kept = keep_rows(rows, load_date).withColumn("_rank", rank)
+    return ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": over_limit()}).drop("_rank")
 
 
 def tokens_cleared(rows: DataFrame) -> DataFrame:
@@ -111,6 +124,21 @@ def staged_landing(exports: DataFrame) -> DataFrame:
     return stage(tokens_cleared(landing_rows(exports)))
 
 
+def kept_landing(exports: DataFrame) -> DataFrame:
+    """The kept rows of the landed exports, for reports that need neither row numbers nor rejections."""
+    return keep_rows(tokens_cleared(landing_rows(exports)))
+
+
+def staged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stage exports that landed as CSV in one folder per export file (``export_file=...``).
+
+    Each file's columns are found by its own header, in any order; a missing column fails the job.
+    """
+    columns = {"export_file": "string", "line_no": "int", **dict.fromkeys(TEXT, "string")}
+    rows = csv_select_scan(spark, path, {name: (name, kind) for name, kind in columns.items()})
+    return stage(rows).select(*STAGING_COLUMNS)
+
+
 def limit_violations(staged: DataFrame) -> DataFrame:
     """One row per staged value longer than its column limit."""
     cells = F.explode(F.array(*[
@@ -242,10 +270,10 @@ def ingest_audit(rows: DataFrame) -> DataFrame:
         count_rows().alias("_all"),
         F.count_distinct(F.struct(*rows.columns)).alias("n_rows"),
     )
-    staged = stage(cleared(rows)).groupBy("export_file").agg(
+    staged = keep_rows(tokens_cleared(rows)).groupBy("export_file").agg(
         count_rows().alias("n_kept"),
         F.count(F.when(F.col("active_flag") == 0, 1)).alias("n_cancelled"),
-        F.max("rejected").alias("rejected"),
+        F.max(over_limit()).alias("rejected"),
     )
     return read.join(staged, ["export_file"], "left").select(
         "export_file", "landed_at", "n_rows", F.coalesce("n_kept", F.lit(0)).alias("n_kept"),
@@ -297,7 +325,7 @@ def application_staging_build(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def staging_limit_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return limit_violations(staged_landing(_exports(spark, tables_dir)))
+    return limit_violations(kept_landing(_exports(spark, tables_dir)))
 
 
 def application_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +362,7 @@ def application_reformat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def application_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_state(staged_landing(_exports(spark, tables_dir)))
+    return latest_state(kept_landing(_exports(spark, tables_dir)))
 
 
 def _load(spark: SparkSession, tables_dir: str, job: str, store_dir: str | None = None) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.missing import clear_tokens
-from recordflow.functions.stamps import district
+from recordflow.functions.stamps import district, file_stamp
 from recordflow.operators.components import connected_components
 from recordflow.plans import aid as aid_plan
 from recordflow.plans import applications as app
@@ -24,7 +24,7 @@ def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return app.latest_state(app.staged_landing(_exports(spark, tables_dir)))
+    return app.latest_state(app.kept_landing(_exports(spark, tables_dir)))
 
 
 def _count_if(cond: F.Column) -> F.Column:
@@ -105,7 +105,7 @@ def top_colleges_by_cohort(spark: SparkSession, tables_dir: str, top: int = 10)
 
 def _ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept staged rows with both ids, with each pair's previous row (by stamp, then file)."""
-    staged = app.staged_landing(_exports(spark, tables_dir)).filter(
+    staged = app.kept_landing(_exports(spark, tables_dir)).filter(
         F.col("local_student_id").isNotNull() & F.col("college_id").isNotNull()
     )
     per_pair = Window.partitionBy(*app.KEYS).orderBy("stamp", "export_file")
@@ -136,31 +136,36 @@ def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district, pairs added, dropped and changed between consecutive files."""
-    staged = app.staged_landing(_exports(spark, tables_dir)).filter(
-        F.col("local_student_id").isNotNull() & F.col("college_id").isNotNull()
+    both_ids = F.col("local_student_id").isNotNull() & F.col("college_id").isNotNull()
+    landed = app.landing_rows(_exports(spark, tables_dir))
+    # The order of the files needs only their names, so it reads three columns and keeps one row per file.
+    names = clear_tokens(landed.select("export_file", *app.KEYS), app.KEYS).filter(both_ids).select("export_file").distinct()
+    by_time = Window.partitionBy("district").orderBy(file_stamp("export_file"), "export_file")
+    files = names.withColumn("district", district("export_file")).select(
+        "export_file", "district",
+        F.row_number().over(by_time).alias("file_no"),
+        F.lag("export_file").over(by_time).alias("prev_file"),
+        F.lead("export_file").over(by_time).alias("next_file"),
     )
-    files = staged.select("export_file", "stamp").distinct().withColumn("district", district("export_file"))
-    by_time = Window.partitionBy("district").orderBy("stamp", "export_file")
-    links = files.select("export_file", F.lag("export_file").over(by_time).alias("prev_file")).filter(
-        F.col("prev_file").isNotNull()
+    state = F.struct("application_status", "application_type", "application_results_status")
+    rows = app.kept_landing(_exports(spark, tables_dir)).filter(both_ids).select("export_file", *app.KEYS, state.alias("state"))
+    per_pair = Window.partitionBy("district", *app.KEYS).orderBy("file_no")
+    seen = rows.join(files, ["export_file"]).select(
+        "export_file", "next_file",
+        F.coalesce(F.lag("file_no").over(per_pair) == F.col("file_no") - 1, F.lit(False)).alias("was_there"),
+        F.coalesce(F.lead("file_no").over(per_pair) == F.col("file_no") + 1, F.lit(False)).alias("stays"),
+        (~F.lag("state").over(per_pair).eqNullSafe(F.col("state"))).alias("differs"),
     )
-    tracked = ["application_status", "application_type", "application_results_status"]
-    cur = staged.join(links, ["export_file"]).select(
-        "export_file", "prev_file", *app.KEYS, F.struct(*tracked).alias("_cur")
+    # A pair's row tells what it does in its own file and whether the next file drops it.
+    events = F.array(
+        F.struct(F.col("export_file"), F.when(~F.col("was_there"), "added").when(F.col("differs"), "changed").alias("event")),
+        F.struct(F.col("next_file").alias("export_file"), F.when(~F.col("stays"), "dropped").alias("event")),
     )
-    prev = staged.join(links.select(F.col("prev_file").alias("export_file"), F.col("export_file").alias("_next")), ["export_file"])
-    prev = prev.select(F.col("_next").alias("export_file"), *app.KEYS, F.struct(*tracked).alias("_prev"))
-    both = cur.join(prev, ["export_file", *app.KEYS], "full_outer")
-    counts = both.groupBy("export_file").agg(
-        _count_if(F.col("_prev").isNull()).alias("n_added"),
-        _count_if(F.col("_cur").isNull()).alias("n_dropped"),
-        _count_if(F.col("_cur").isNotNull() & F.col("_prev").isNotNull() & ~F.col("_cur").eqNullSafe(F.col("_prev"))).alias(
-            "n_changed"
-        ),
+    counts = seen.select(F.inline(events)).filter("event is not null").groupBy("export_file").agg(
+        *[_count_if(F.col("event") == e).alias(f"n_{e}") for e in ("added", "dropped", "changed")]
     )
-    return links.join(counts, ["export_file"], "left").select(
-        "export_file", "prev_file",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_added", "n_dropped", "n_changed")],
+    return files.filter("prev_file is not null").join(counts, ["export_file"], "left").select(
+        "export_file", "prev_file", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_added", "n_dropped", "n_changed")]
     )
 
 
@@ -191,13 +196,16 @@ def ceeb_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     directory = last_file.groupBy("college_id").agg(F.min_by("ceeb_code", F.col("line_no")).alias("_code"))
     code = F.trim(F.col("_code"))
     directory = directory.select("college_id", F.when(~code.isin("", "N/A"), code).alias("directory_ceeb"))
+    differs = F.col("directory_ceeb").isNull() | (F.col("ceeb_code") != F.col("directory_ceeb"))
+    # Counted per code before the join, so a college with very many rows is few rows there.
     per_college = (
-        rows.join(directory, ["college_id"], "left")
+        rows.groupBy("college_id", "ceeb_code").agg(count_rows().alias("n"))
+        .join(directory, ["college_id"], "left")
         .groupBy("college_id", "directory_ceeb")
         .agg(
-            count_rows().alias("n_rows"),
-            _count_if(F.col("directory_ceeb").isNull() | (F.col("ceeb_code") != F.col("directory_ceeb"))).alias("n_mismatch"),
-            F.array_sort(F.collect_set("ceeb_code")).alias("app_codes"),
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(differs, F.col("n")).otherwise(0)).alias("n_mismatch"),
+            F.array_sort(F.collect_list("ceeb_code")).alias("app_codes"),
         )
     )
     return per_college.filter(F.col("directory_ceeb").isNull() | (F.col("n_mismatch") > 0)).select(
