@@ -1,58 +1,4 @@
-WITH landing AS (
-  SELECT DISTINCT * FROM application_exports WHERE starts_with(export_file, 'landing/')
-), cleared AS (
-  SELECT export_file, line_no, landed_at, class_year,
-    CASE WHEN platform_student_id IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE platform_student_id END AS platform_student_id,
-    CASE WHEN local_student_id IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE local_student_id END AS local_student_id,
-    CASE WHEN platform_school_id IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE platform_school_id END AS platform_school_id,
-    CASE WHEN local_school_id IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE local_school_id END AS local_school_id,
-    CASE WHEN college_id IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE college_id END AS college_id,
-    CASE WHEN ceeb_code IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE ceeb_code END AS ceeb_code,
-    CASE WHEN application_status IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE application_status END AS application_status,
-    CASE WHEN application_type IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE application_type END AS application_type,
-    CASE WHEN application_results_status IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE application_results_status END AS application_results_status,
-    CASE WHEN attending IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'nan', '#N/A') THEN NULL ELSE attending END AS attending
-  FROM landing
-), flagged AS (
-  SELECT *,
-    CASE WHEN application_status IS NOT DISTINCT FROM 'cancelled' THEN 0 ELSE 1 END AS active_flag,
-    CAST(strptime(replace(substr(export_file, length(export_file) - 18, 15), ' ', '0'), '%Y%d%m_%H%M%S') AS DATE) AS file_date,
-    strptime(replace(substr(export_file, length(export_file) - 18, 15), ' ', '0'), '%Y%d%m_%H%M%S') AS stamp
-  FROM cleared
-), kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY export_file, local_student_id, college_id ORDER BY active_flag DESC, line_no) AS rn
-    FROM flagged
-  ) WHERE rn = 1
-), staged AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY export_file ORDER BY active_flag, line_no) AS row_id,
-    bool_or(
-        coalesce(length(platform_student_id) > 15, false)
-        OR coalesce(length(local_student_id) > 10, false)
-        OR coalesce(length(platform_school_id) > 15, false)
-        OR coalesce(length(local_school_id) > 10, false)
-        OR coalesce(length(college_id) > 20, false)
-        OR coalesce(length(ceeb_code) > 8, false)
-        OR coalesce(length(application_status) > 50, false)
-        OR coalesce(length(application_type) > 10, false)
-        OR coalesce(length(application_results_status) > 50, false)
-        OR coalesce(length(attending) > 50, false)
-    ) OVER (PARTITION BY export_file) AS rejected
-  FROM kept
-), pairs AS (
-  SELECT * FROM staged WHERE local_student_id IS NOT NULL AND college_id IS NOT NULL
-), latest AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY local_student_id, college_id ORDER BY stamp DESC, export_file DESC) AS pos,
-    count(*) OVER (PARTITION BY local_student_id, college_id) AS n_files
-  FROM pairs
-), latest_state AS (
-  SELECT local_student_id, college_id, platform_student_id, ceeb_code, application_status, application_type,
-    application_results_status, attending, active_flag, class_year, export_file AS last_file, n_files
-  FROM latest WHERE pos = 1
-), decided AS (
+WITH {staged_applications}, {latest_applications}, decided AS (
   SELECT college_id, upper(trim(application_type)) AS application_type,
     lower(trim(application_results_status)) AS result
   FROM latest_state
