@@ -15,8 +15,6 @@ the holdout never leaks into training.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
@@ -24,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.plans import aid
+from recordflow.plans.common import run_store
 
 # The labels the model may suggest: the primary aid types of the keyword rules.
 TYPE_LABELS = ["Scholarship", "Grant", "Loan", "Work Study", "EFC"]
 NGRAM_SIZES = (2, 3, 4, 5, 6)
-# Training rows per task of the optimizer.
-ROWS_PER_TASK = 200_000
+# Tasks of each optimizer pass.
+TASKS = 8
 
 
 def _text() -> Column:
@@ -64,18 +63,13 @@ def type_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int
     return Pipeline(stages=[indexer, tf, idf, lr])
 
 
-def fit_type_model(labelled: DataFrame, rows_per_task: int = ROWS_PER_TASK, **kw) -> PipelineModel:
+def fit_type_model(labelled: DataFrame, tasks: int = TASKS, **kw) -> PipelineModel:
     """Train on distinct (award_name, categories, primary_aid_type) rows with one of the type labels.
 
-    Each optimizer pass sums a dense gradient (features x labels) per partition,
-    so the training rows are packed into as few partitions as their count needs:
-    a few hundred labels train in one task, millions still spread out.
+    Each optimizer pass sums a dense gradient (features x labels) per task, so there are few tasks; distinct
+    award names are few beside the awards.
     """
-    feats = label_features(labelled)
-    tasks = max(1, math.ceil(feats.count() / rows_per_task))
-    if tasks < feats.rdd.getNumPartitions():
-        feats = feats.coalesce(tasks)
-    feats = feats.persist()
+    feats = label_features(labelled).repartition(tasks).persist()
     try:
         return type_pipeline(**kw).fit(feats)
     finally:
@@ -101,8 +95,10 @@ def is_training_row() -> Column:
 
 def award_type_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled staged rows whose label has even length; suggest a type for every pair."""
-    # Distinct pairs are far fewer than awards; keep them for the fitting passes.
-    rows = labelled_pairs(aid.staging(spark, tables_dir)).persist()
+    # Stored, because both the training and the suggestions read them.
+    store = run_store(spark, "award_type_learned")
+    store.write_and_publish("pairs", labelled_pairs(aid.staging(spark, tables_dir)))
+    rows = store.read("pairs")
     training = rows.filter(F.col("primary_aid_type").isin(TYPE_LABELS) & is_training_row())
     model = fit_type_model(training)
     pairs = rows.select("award_name", "categories").distinct()
