@@ -25,11 +25,12 @@ def bind_by_header(
     positional: Sequence[str],
     wanted: Mapping[str, str],
     tokens: Sequence[str] | None = NULL_TOKENS,
+    required: bool = False,
 ) -> DataFrame:
     """One row per record after ``header_line``: file, line and one column per ``wanted`` header.
 
     ``wanted`` maps header text (compared after stripping white space) to the
-    output column name; a file without that header gives NULL. Values equal to
+    output column name; a file without that header gives NULL, or fails the job if ``required``. Values equal to
     one of ``tokens`` become NULL.
     """
     headers = (
@@ -42,6 +43,10 @@ def bind_by_header(
     out = [F.col(file_col), F.col(line_col)]
     for header, name in wanted.items():
         value = F.coalesce(*[F.when(F.col(f"_h_{c}") == header, F.col(c)) for c in positional])
+        if required:
+            found = F.array_contains(F.array(*[F.coalesce(f"_h_{c}", F.lit("")) for c in positional]), header)
+            missing = F.concat(F.col(file_col), F.lit(f": missing column {header}"))
+            value = F.when(found, value).otherwise(F.raise_error(missing))
         if tokens is not None:
             value = null_if_token(value, tokens)
         out.append(value.alias(name))

@@ -23,6 +23,7 @@ from recordflow.operators.dedup import first_non_null_per_key
 from recordflow.operators.headers import bind_by_header
 from recordflow.operators.merge import upsert
 from recordflow.plans.common import count_rows, dollars, null_safe_join, run_store
+from recordflow.sources.csv import csv_export_scan, csv_preamble_scan
 from recordflow.sources.jdbc import replace_table
 from recordflow.sources.store import TableStore
 from recordflow.sources.tables import read_table
@@ -37,6 +38,7 @@ AID_COMPARE_DEFAULTS = {
     "scholarship_amount": 0, "college_id": "0", "categories": "", "award_name": "",
     "primary_aid_type": "", "sub_type": "", "source": "",
 }
+AWARD_FIELDS = {"class_year": "int", "local_student_id": "string", "scholarship_name": "string", "scholarship_amount": "decimal(12,2)"}
 CATALOG_HEADERS = {"Name": "scholarship_name", "Categories": "categories"}
 
 
@@ -95,7 +97,12 @@ def staging_triples(awards: DataFrame) -> DataFrame:
 
 def build_staging(awards: DataFrame, catalog: DataFrame, extras: bool = False) -> DataFrame:
     """Deduplicated, categorized and classified aid rows ready to merge."""
-    attrs = name_attributes(awards.select("scholarship_name"), first_category(catalog_records(catalog)))
+    return stage_awards(awards, catalog_records(catalog), extras)
+
+
+def stage_awards(awards: DataFrame, records: DataFrame, extras: bool = False) -> DataFrame:
+    """:func:`build_staging` with the catalog's records already bound to their header."""
+    attrs = name_attributes(awards.select("scholarship_name"), first_category(records))
     triples = staging_triples(awards)
     staged = null_safe_join(triples, attrs.drop("search_text"), ["scholarship_name"], "left")
     return staged.select(*AID_COLUMNS, *(["class_year", "last_seen"] if extras else []))
@@ -360,8 +367,12 @@ def load_aid(
 
     Returns the new table (as written) and the key report (empty when published).
     """
-    chosen = latest_file_per_class_year(awards)
-    store.write_and_publish("aid_staging", build_staging(chosen, catalog, extras=True))
+    return merge_awards(awards, catalog_records(catalog), target, store, mode)
+
+
+def merge_awards(awards: DataFrame, records: DataFrame, target: DataFrame, store, mode: str = "all") -> tuple[DataFrame, DataFrame]:
+    """:func:`load_aid` with the catalog's records already bound to their header."""
+    store.write_and_publish("aid_staging", stage_awards(latest_file_per_class_year(awards), records, extras=True))
     source = store.read("aid_staging")
     merged = upsert(
         target.select(*AID_COLUMNS), source, AID_KEYS, AID_COMPARE_DEFAULTS, mode=mode,
@@ -371,6 +382,14 @@ def load_aid(
     return store.read("aid", version), report
 
 
+def load_from_csv(spark: SparkSession, awards_folder: str, catalog_folder: str, target: DataFrame, store: TableStore) -> DataFrame:
+    """The aid load from landed CSV files: award lists with a header, catalogs with two titles above theirs."""
+    awards = csv_export_scan(spark, awards_folder, AWARD_FIELDS)
+    records = csv_preamble_scan(spark, catalog_folder, 3, 3, CATALOG_HEADERS, required=True)
+    new, _ = merge_awards(awards, records, target, store)
+    return new
+
+
 def aid_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the latest exports. With ``store_dir``, the load builds on the table that the load before published there."""
     awards, catalog = _inputs(spark, tables_dir)

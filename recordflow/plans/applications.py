@@ -24,7 +24,7 @@ from recordflow.operators.dedup import first_per_key
 from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
-from recordflow.sources.csv import by_file_blocks, csv_select_scan, read_load_layout, write_load_layout
+from recordflow.sources.csv import by_file_blocks, csv_export_scan, read_load_layout, write_load_layout
 from recordflow.sources.store import TableStore
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
 
@@ -129,14 +129,12 @@ def kept_landing(exports: DataFrame) -> DataFrame:
     return keep_rows(tokens_cleared(landing_rows(exports)))
 
 
-def staged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Stage exports that landed as CSV in one folder per export file (``export_file=...``).
+def staged_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the exports that landed as CSV files below ``folder``, named by their paths within it.
 
     Each file's columns are found by its own header, in any order; a missing column fails the job.
     """
-    columns = {"export_file": "string", "line_no": "int", **dict.fromkeys(TEXT, "string")}
-    rows = csv_select_scan(spark, path, {name: (name, kind) for name, kind in columns.items()})
-    return stage(rows).select(*STAGING_COLUMNS)
+    return stage(csv_export_scan(spark, folder, dict.fromkeys(TEXT, "string")))
 
 
 def limit_violations(staged: DataFrame) -> DataFrame:
@@ -380,6 +378,11 @@ def application_load(spark: SparkSession, tables_dir: str, store_dir: str | None
     return _load(spark, tables_dir, "application_load", store_dir)["progress"]
 
 
+def load_from_csv(spark: SparkSession, folder: str, progress: DataFrame, results: DataFrame, store: TableStore) -> DataFrame:
+    """The application load from landed CSV files; returns the new progress table."""
+    return load_applications(spark, staged_csv(spark, folder), progress, results, store)["progress"]
+
+
 def application_results_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     return _load(spark, tables_dir, "application_results_load", store_dir)["results"]
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.names import strip_ws
 from recordflow.operators.html import cell_after_label, decoded_text, links_with_class, span_text, url_id
 from recordflow.plans.common import run_store
 from recordflow.plans.directory import DIRECTORY_COLUMNS, directory_records, first_per_college, latest_file_records
@@ -52,6 +53,36 @@ def follow_links(links: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def current_colleges(records: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per college of the directory: its latest known name, code and state, and its former names.
+
+    A value comes from the newest directory file that has one. Names and codes that no file has come from the
+    college's stored detail pages, the newest first.
+    """
+    def value(column: str) -> F.Column:
+        return F.nullif(strip_ws(column), F.lit("")).alias(column)
+
+    def newest(column: str, *order: F.Column | str) -> F.Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+
+    place = ("export_file", -F.col("line_no"))
+    listed = records.filter("college_id is not null").select("college_id", "export_file", "line_no", *map(value, ("college_name", "ceeb_code", "state")))
+    colleges = listed.groupBy("college_id").agg(
+        *[newest(c, *place).alias(c) for c in ("college_name", "ceeb_code", "state")],
+        F.array_sort(F.collect_set("college_name")).alias("names"),
+        F.max("export_file").alias("last_file"),
+    )
+    key = F.expr("substring(url, instr(url, '?cid=') + 5)").alias("college_id")
+    stored = details.select(key, "fetched_at", "page_id", value("college_name"), value("ceeb_code")).groupBy("college_id").agg(
+        *[newest(c, "fetched_at", "page_id").alias(f"page_{c}") for c in ("college_name", "ceeb_code")]
+    )
+    return colleges.join(stored, "college_id", "left").select(
+        "college_id", F.coalesce("college_name", "page_college_name").alias("college_name"),
+        F.coalesce("ceeb_code", "page_ceeb_code").alias("ceeb_code"), "state",
+        F.array_except("names", F.array("college_name")).alias("former_names"), "last_file",
+    )
+
+
 def write_directory_file(rows: DataFrame, path: str, title: str = "College Directory Export") -> None:
     """Write rows as one directory export: a title record, the header record, then the distinct rows in order.
 
@@ -110,3 +141,9 @@ def pages_vs_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise("same")
     )
     return both.select("college_id", "page_name", "directory_name", "page_ceeb", "directory_ceeb", status.alias("status"))
+
+
+def college_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per college, so that reports can show colleges by name."""
+    records = directory_records(read_table(spark, tables_dir, "college_exports"))
+    return current_colleges(records, detail_fields(_pages(spark, tables_dir)))

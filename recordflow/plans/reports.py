@@ -292,3 +292,55 @@ def student_outcomes_with_aid(spark: SparkSession, tables_dir: str) -> DataFrame
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_applications", "n_accepted")],
         "attending_college", "total_aid",
     )
+
+
+# --------------------------------------------------------------------------- season
+
+def season_progress(kept: DataFrame) -> DataFrame:
+    """Per cohort and month: how its applications stood when the month ended.
+
+    ``kept`` holds staged rows with their stamps. An application keeps its last state in months whose exports don't
+    list it. Only changes of state are counted and then summed up over the months, so rows aren't repeated per month.
+    """
+    flag = {
+        "n_applications": F.lit(True),
+        "n_submitted": F.col("application_status") == "submitted",
+        "n_accepted": app.result_word() == "accepted",
+        "n_attending": F.lower(F.trim("attending")) == "yes",
+    }
+    active = F.col("active_flag") == 1
+    state = F.struct("class_year", F.lit(1).alias("standing"), *[F.coalesce(active & c, F.lit(False)).cast("int").alias(n) for n, c in flag.items()])
+    counts = ["standing", *flag]
+    monthly = (
+        kept.filter("stamp is not null").dropna(subset=app.KEYS)
+        .groupBy(*app.KEYS, F.trunc("stamp", "month").alias("month"))
+        .agg(F.max_by(state, F.struct("stamp", "export_file")).alias("now"))
+        .withColumn("before", F.lag("now").over(Window.partitionBy(*app.KEYS).orderBy("month")))
+    )
+    left = F.struct(F.col("before.class_year").alias("class_year"), *[(-F.col(f"before.{c}")).alias(c) for c in counts])
+    changes = monthly.select("local_student_id", "month", F.explode(F.array("now", F.when(F.col("before").isNotNull(), left))).alias("c"))
+    per_student = (
+        changes.filter("c is not null").groupBy("c.class_year", "local_student_id", "month")
+        .agg(*[F.sum(f"c.{c}").alias(c) for c in counts])
+    )
+    of_student = Window.partitionBy("class_year", "local_student_id").orderBy("month")
+    applies = (F.sum("n_applications").over(of_student.rowsBetween(Window.unboundedPreceding, 0)) > 0).cast("int")
+    per_student = per_student.withColumn("applies", applies)
+    per_student = per_student.withColumn("n_students", F.col("applies") - F.coalesce(F.lag("applies").over(of_student), F.lit(0)))
+
+    # From here on there is one row per cohort and month.
+    counts.append("n_students")
+    per_cohort = per_student.groupBy("class_year", "month").agg(*[F.sum(c).alias(c) for c in counts])
+    of_cohort = Window.partitionBy("class_year").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(of_cohort), -1), F.max("month").over(Window.partitionBy(F.lit(0))))
+    so_far = of_cohort.rowsBetween(Window.unboundedPreceding, 0)
+    stood = per_cohort.select("class_year", "month", until.alias("until"), *[F.sum(c).over(so_far).alias(c) for c in counts])
+    months = F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month")
+    return stood.filter("standing > 0").select(
+        "class_year", months, "n_applications", "n_students", "n_submitted", "n_accepted", "n_attending"
+    )
+
+
+def cohort_season_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications submitted, accepted and attended per graduation cohort at the end of every month."""
+    return season_progress(app.kept_landing(_exports(spark, tables_dir)))

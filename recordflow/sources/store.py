@@ -45,6 +45,10 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isFile()]
 
+    def plain_path(self, path: str) -> str:
+        """The absolute path without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def mark(self, path: str) -> None:
         """Create an empty file."""
         self._fs.create(self._path(path), True).close()
@@ -71,9 +75,12 @@ class TableStore:
         names = self.fs.list_dirs(self._table_dir(table))
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
-    def current_version(self, table: str) -> int | None:
+    def published(self, table: str) -> list[int]:
         names = self.fs.list_files(self._table_dir(table))
-        return max((int(n.removeprefix(MARKER)) for n in names if n.startswith(MARKER)), default=None)
+        return sorted(int(n.removeprefix(MARKER)) for n in names if n.startswith(MARKER))
+
+    def current_version(self, table: str) -> int | None:
+        return max(self.published(table), default=None)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The current (or a given) version of ``table``."""
