@@ -18,6 +18,8 @@ from recordflow.llm.tables import store
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
+# Two texts that share 95% of their windows agree in all of so many least hashes in two of three cases.
+KEY_HASHES = 8
 
 
 def bound(value: Column, body) -> Column:
@@ -63,17 +65,23 @@ def covered_words(hashes: Column) -> Column:
 def line_table(text: Column) -> Column:
     """``(hash, words)`` of every line with a word; case, digits and blanks don't tell lines apart."""
 
-    def entry(line: Column) -> Column:
-        plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), BLANKS, " ")
-        return F.struct(F.xxhash64(F.btrim(plain)).alias("hash"), F.size(words(line)).alias("words"))
+    return F.transform(lines_with_words(text), lambda line: F.struct(line_hash(line).alias("hash"), F.size(words(line)).alias("words")))
 
-    return F.transform(lines_with_words(text), entry)
+
+def line_hash(line: Column) -> Column:
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), BLANKS, " ")
+    return F.xxhash64(F.btrim(plain))
 
 
 def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def copy_key(hashes: Column, text: Column) -> Column:
+    """A key that most near copies of a text share: its least window hashes."""
+    return F.when(F.size(hashes) > 0, F.xxhash64(F.slice(F.sort_array(hashes), 1, KEY_HASHES))).otherwise(F.xxhash64(text))
+
+
 def judge_quality(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -91,21 +99,24 @@ def judge_quality(
     of the words in repeated windows. ``kept`` is false if ``base_failed``, or if more than
     ``max_boilerplate_percent`` percent of the words lie in boilerplate lines.
 
-    A line is boilerplate if more than ``max_line_documents`` documents of its host hold it in different
-    company: the documents' least other line hash differs. Most near copies of a text agree in that hash, so
-    copying a text many times doesn't turn its lines into boilerplate, as long as the different ones
-    are under half of the documents with the line. Lines of more than ``max_line_words`` words are
+    A line is boilerplate if more than ``max_line_documents`` different documents of its host hold it. Documents with the
+    same ``copy_key`` count once, so copying a text many times doesn't turn its lines into boilerplate. Some near copies
+    get a key of their own; half of the texts with a common key is taken off the count for them. Lines of more than ``max_line_words`` words are
     repeated passages, which deduplication handles, and never boilerplate. A null host is a host of its own.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(host_column).cast("string").alias("host"), text.alias("text"))
 
     def figures(w: Column) -> Column:
-        return F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            covered_words(window_hashes(w)).cast("long").alias("n_repeat_words"),
-        )
+        def of_windows(h: Column) -> Column:
+            return F.struct(
+                F.size(w).cast("long").alias("n_words"),
+                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+                covered_words(h).cast("long").alias("n_repeat_words"),
+                copy_key(h, F.col("text")).alias("copy"),
+            )
+
+        return bound(window_hashes(w), of_windows)
 
     lines = lines_with_words(F.col("text"))
     measured = rows.select(
@@ -115,22 +126,20 @@ def judge_quality(
         bound(words(F.col("text")), figures).alias("f"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        F.xxhash64("text").alias("exact"),
         line_table(F.col("text")).alias("lines"),
     )
-    measured = store(measured.select("row", "doc_id", "host", "f.*", "n_symbols", "n_dup_lines", "lines"), "quality")
+    measured = store(measured.select("row", "doc_id", "host", "f.*", "n_symbols", "n_dup_lines", "exact", "lines"), "quality")
 
-    hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
     short = F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] <= max_line_words), lambda x: x["hash"]))
-    least = measured.select("host", short.alias("short"), F.slice(F.array_sort(hashes), 1, 2).alias("least"))
-    company = least.select("host", "least", F.explode("short").alias("hash")).select(
-        "host", "hash", F.when(F.col("hash") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0))).alias("other")
-    )
+    texts = F.col("texts")
     boilerplate = (
-        company.groupBy("host", "hash", "other")
-        .count()
+        measured.select("host", "copy", "exact", F.explode(short).alias("hash"))
+        .groupBy("host", "hash", "copy")
+        .agg(F.countDistinct("exact").alias("texts"))
         .groupBy("host", "hash")
-        .agg(F.count("*").alias("different"), F.sum("count").alias("documents"))
-        .filter((F.col("different") > max_line_documents) & (2 * F.col("different") > F.col("documents")))
+        .agg(F.sum(1 - F.when(texts > 1, texts / 2).otherwise(0)).alias("different"))
+        .filter(F.col("different") > max_line_documents)
         .select("host", "hash")
     )
     found = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")

@@ -83,6 +83,24 @@ def test_boilerplate_lines_reject_only_what_consists_of_them(spark):
     assert [r.doc_id for r in judged.filter("not kept").collect()] == [100]
 
 
+def test_boilerplate_is_found_among_other_shared_lines_and_copies(spark):
+    def line(name, number, size):
+        # Lines that differ in digits alone count as the same.
+        return " ".join(f"{name}{number}x{k}" for k in range(size)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    shared = [line("part", k, 6) for k in range(5)]
+    rows = [(i, "\n".join([*shared, line("own", i, 5)])) for i in range(150)]
+    # Copies of one text that hold most of a line's documents don't hide it.
+    rows += [(1000 + i, "\n".join([shared[0], line("copied", 0, 40)])) for i in range(300)]
+    # Near copies: each has one word of its own among 400.
+    rows += [(2000 + i, "\n".join([*(line("near", k, 40) for k in range(10)), line("end", i, 1)])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' source")
+    judged = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert all(judged[i].boilerplate_words == 30 and not judged[i].kept for i in range(150))
+    assert all(judged[1000 + i].boilerplate_words == 6 and judged[1000 + i].kept for i in range(300))
+    assert all(judged[2000 + i].boilerplate_words == 0 and judged[2000 + i].kept for i in range(600))
+
+
 def contamination(docs, items):
     windows = defaultdict(set)
     for item, text in items:
