@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.private_data import find_private, redact
-from recordflow.llm.quality import judge_quality
+from recordflow.llm.quality import judge_quality, remove_boilerplate
 from recordflow.llm.queries import table, tokenizer_file
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.tables import store
@@ -38,9 +38,9 @@ def _only(rows: DataFrame, keep: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate documents."""
+    """Drop short, repetitive and boilerplate documents, and take boilerplate lines out of the others."""
     rows = _numbered(docs)
-    return _only(rows, judge_quality(rows, id_column=ROW).filter("kept"))
+    return remove_boilerplate(rows, judge_quality(rows, id_column=ROW).filter("kept"), id_column=ROW).drop(ROW)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Two kinds of rule decide. The first looks at a document alone: too few words, or too many
 words inside passages that repeat in it. The second looks across documents: lines found in
-many different documents of one host are boilerplate (menus, notices, licence lines). They are
-removed, and a document left with too few words is rejected.
+many different documents of one host are boilerplate (menus, notices, licence lines). A document
+that has too few words without them is rejected, and ``remove_boilerplate`` takes them out of the others.
 
 Everything is column expressions, so the work stays in the JVM.
 """
@@ -96,8 +96,9 @@ def judge_quality(
     """One row per document with its figures and whether it is kept.
 
     ``base_failed`` rejects fewer than ``min_words`` words or more than ``max_repeat_percent`` percent
-    of the words in repeated windows. ``kept`` is false if ``base_failed``, or if more than
-    ``max_boilerplate_percent`` percent of the words lie in boilerplate lines.
+    of the words in repeated windows. ``kept`` is false if ``base_failed``, if more than
+    ``max_boilerplate_percent`` percent of the words lie in boilerplate lines, or if fewer than ``min_words`` lie outside them.
+    ``boilerplate_lines`` holds the hashes of these lines, null if there are none.
 
     A line is boilerplate if more than ``max_line_documents`` different documents of its host hold it. Documents with the
     same ``copy_key`` count once, so copying a text many times doesn't turn its lines into boilerplate. Some near copies
@@ -146,16 +147,31 @@ def judge_quality(
     removed = (
         found.join(boilerplate, found["host"].eqNullSafe(boilerplate["host"]) & (found["hash"] == boilerplate["hash"]), "left_semi")
         .groupBy("row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(F.sum("words").alias("boilerplate_words"), F.collect_set("hash").alias("boilerplate_lines"))
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    enough = (100 * F.col("boilerplate_words") <= max_boilerplate_percent * F.col("n_words")) & (F.col("n_words") - F.col("boilerplate_words") >= min_words)
     return (
         measured.drop("lines")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (100 * F.col("boilerplate_words") <= max_boilerplate_percent * F.col("n_words")))
+        .withColumn("kept", ~failed & enough)
         .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate_words"
+            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate_words",
+            "boilerplate_lines",
         )
     )
+
+
+def remove_boilerplate(docs: DataFrame, judged: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judged`` holds, without their boilerplate lines.
+
+    ``judged`` holds rows that ``judge_quality`` returned for ``docs``, and ids must be unique.
+    """
+    found = judged.select(F.col("doc_id").alias("judged id"), F.col("boilerplate_lines").alias("lines to remove"))
+    text, removed = F.col(text_column), F.col("lines to remove")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(removed, line_hash(line))), "\n")
+    cleaned = F.when(removed.isNull(), text).otherwise(left).alias(text_column)
+    joined = docs.join(found, F.col(id_column) == F.col("judged id"))
+    return joined.select(*[cleaned if c == text_column else F.col(f"`{c}`") for c in docs.columns])

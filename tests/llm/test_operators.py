@@ -17,7 +17,7 @@ from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.passages import chain_links, edits, shared_passages
 from recordflow.llm.private_data import find_private, redact
-from recordflow.llm.quality import judge_quality
+from recordflow.llm.quality import judge_quality, remove_boilerplate
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.token_counts import count_tokens
 from recordflow.llm.token_files import TokenFile, read_token_files, token_folder, write_token_files
@@ -101,6 +101,21 @@ def test_boilerplate_is_found_among_other_shared_lines_and_copies(spark):
     assert all(judged[2000 + i].boilerplate_words == 0 and judged[2000 + i].kept for i in range(600))
 
 
+def test_boilerplate_lines_are_removed_and_too_short_rests_rejected(spark):
+    import corpus_pipeline
+
+    notice = " ".join(f"notice{a}{b}" for a in "ab" for b in "abcdefghijklmnopqrstuvwxyz"[: 16 if a == "a" else 15])
+    letters = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefghij"]
+    rows = [(i, f"{notice}\n\n{' '.join(f'{x}{k}' for k in 'abcdefghijklmno')}\n") for i, x in enumerate(letters)]
+    # 31 of 40 words are boilerplate, under 80%, but only nine are left.
+    rows += [(100, f"{notice}\none two three four five six seven eight nine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' source")
+    judged = judge_quality(docs).filter("kept")
+    want = {i: t.replace(f"{notice}\n", "") for i, t in rows if i != 100}
+    assert {r.doc_id: r.text for r in remove_boilerplate(docs, judged).collect()} == want
+    assert {r.doc_id: r.text for r in corpus_pipeline.quality_rules(spark, docs, "").collect()} == want
+
+
 def contamination(docs, items):
     windows = defaultdict(set)
     for item, text in items:
