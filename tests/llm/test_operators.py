@@ -274,6 +274,21 @@ def test_shared_passages(odd_docs, no_docs, sample):
     assert shared_passages(no_docs).collect() == []
 
 
+def test_passages_are_found_whole_though_their_halves_are_common(spark):
+    def run(name, size):
+        return " ".join(f"{name}w{k}" for k in range(size))
+
+    rows = []
+    for p in range(12):
+        halves = [run(f"p{p}h{h}", 35 if p < 8 else 90) for h in range(2)]
+        rows += [(f"whole{p}", f"{run(f'x{p}n{i}', 5)} {' '.join(halves)} {run(f'y{p}n{i}', 5)}") for i in range(2)]
+        rows += [(f"half{p}", f"{run(f'u{p}h{h}n{i}', 5)} {halves[h]} {run(f'v{p}h{h}n{i}', 5)}") for h in range(2) for i in range(20)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    whole = {(r.doc_id, r.end - r.start) for r in found if r.doc_id == r.other_id and "whole" in r.doc_id}
+    assert whole == {(f"whole{p}", 70 if p < 8 else 180) for p in range(12)}
+    assert {r.doc_id for r in found} | {r.other_id for r in found} == {*(f"whole{p}" for p in range(12)), *(f"half{p}" for p in range(8, 12))}
+
+
 def test_chains_follow_both_texts():
     a, b = np.array([0, 10, 20, 30, 40]), np.array([0, 10, 300, 30, 40])
     assert sorted(map(list, chain_links(a, b))) == [[0, 1, 3, 4], [2]]
