@@ -14,6 +14,7 @@ from recordflow.llm.passages import shared_passages
 from recordflow.llm.private_data import find_private
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
+from recordflow.llm.source_divergence import source_divergence
 from recordflow.llm.token_counts import count_tokens
 from recordflow.llm.token_files import read_token_files, token_folder, write_token_files
 
@@ -78,3 +79,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return shared_passages(table(spark, tables_dir, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets each source apart from the others of its language, and from the language as a whole."""
+    return source_divergence(table(spark, tables_dir, "documents"))
