@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.context_tree import score_texts
 from recordflow.llm.decontamination import find_contamination
+from recordflow.llm.jaccard_join import similar_documents
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.passages import shared_passages
 from recordflow.llm.private_data import find_private
@@ -84,3 +85,8 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What sets each source apart from the others of its language, and from the language as a whole."""
     return source_divergence(table(spark, tables_dir, "documents"))
+
+
+def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word runs."""
+    return similar_documents(table(spark, tables_dir, "documents"))
