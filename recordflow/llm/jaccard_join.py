@@ -202,7 +202,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, id_colu
     kinds = store(kinds, "kinds")
     shown = kinds.select("node", F.explode("prefix").alias("run"))
     meeting = shown.groupBy("run").agg(F.min("node").alias("v"), F.count("*").alias("sets")).filter("sets > 1")
-    groups = connected_components(shown.join(meeting, "run").select(F.col("node").alias("u"), "v").distinct())
+    groups = connected_components(store(shown.join(meeting, "run").select(F.col("node").alias("u"), "v").distinct(), "meetings"))
     groups = store(groups.join(kinds.select("node", "n"), "node"), "groups")
 
     tiles = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n") / TILE_RUNS)).alias("tiles"))
