@@ -1,13 +1,14 @@
 """Documents that share most of their word runs, by an exact Jaccard join.
 
-A document is the set of its distinct runs of words. Sort the runs of all documents in any one order: two sets that are similar enough must then have a
-run in common among the first few of each, its prefix. This holds for every order, so a pair is
-verified only if its prefixes meet under several orders.
-
-The first order puts runs last that many documents hold, up to a million of them, and is applied to the whole collection. Documents whose prefixes
-meet, directly or over others, form a group. Groups are cut into tiles of bounded size, and all pairs of tiles of a group are compared
-with arrays: under two more orders, then by the size of the intersection. A pair of tiles returns links
-that connect what is similar, not all similar pairs, so copies cost no more than they have to. Equal sets are compared once.
+A document is the set of its distinct runs of words. Sort the runs of all documents in any one order: two sets that are similar enough must then have
+runs in common among the first few of each, its prefix. This holds for every order, so a pair is verified only if its prefixes meet
+under several orders:
+
+1. By hash. Each set shows a fifth of its runs, and stays if a quarter of these are shown by others too.
+2. The rarest first among the sets that stay, which puts passages that many documents share last. Sets whose prefixes meet, directly or over others, form a group.
+3. Groups are cut into tiles of bounded size, and every two tiles of a group are compared with arrays: under two orders of their own, then by the size of the intersection.
+
+Two tiles return links that connect what is similar, not all similar pairs, so copies cost no more than they have to. Equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.decontamination import gram_hashes, word_hashes, word_spans
@@ -26,81 +27,77 @@ from recordflow.operators.components import connected_components
 
 # A-Z as a-z, 0 for what separates words.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else 0 if b == 32 or 9 <= b <= 13 else b for b in range(256)], np.uint8)
-# Most runs that the first order puts last (8 MB); with fewer the prefixes only meet more often.
-COMMON = 1 << 20
+# Under the first order a set shows one more of so many runs than it must, and has to meet others in as many.
+SPARE = 20
 # Sets in a tile, and word runs in all of them.
 TILE_SETS, TILE_RUNS = 1024, 1 << 20
 # Numbers of a list of sets that are sent to every task; longer lists are joined by shuffles.
 SENT = 1 << 20
 
 
-def _shingles(size: int):
-    """A function for Arrow batches of ``(doc_id, text)`` that gives each text's sorted distinct run hashes, and a hash of all of them."""
+def run_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct run hashes of all texts, one text after the other, and their number in each."""
+    data, begins = utf8(texts)
+    # A zero byte belongs to words; byte 1 stands for it, and byte 255, which no text has, for byte 1.
+    data = np.where(data == 1, np.uint8(255), np.where(data == 0, np.uint8(1), data))
+    folded, starts, stops, owner = word_spans(data, begins[:-1], FOLD)
+    words = word_hashes(folded, starts, stops)
+    n_words = np.bincount(owner, minlength=len(texts))
+    runs = gram_hashes(words, owner, size)
+    whole = runs != np.iinfo(np.uint64).max
+    owners, runs = owner[whole], runs[whole]
+    first = np.cumsum(n_words) - n_words
+    for k in range(1, size):
+        short = np.flatnonzero(n_words == k)
+        owners = np.concatenate([owners, short])
+        runs = np.concatenate([runs, gram_hashes(words, owner, k)[first[short]]])
+    order = np.lexsort((runs, owners))
+    owners, runs = owners[order], runs[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (owners[1:] != owners[:-1])
+    return runs[new].view(np.int64), np.bincount(owners[new], minlength=len(texts))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            data, begins = utf8(block.column("text"))
-            # A zero byte belongs to words; byte 1 stands for it, and byte 255, which no text has, for byte 1.
-            data = np.where(data == 1, np.uint8(255), np.where(data == 0, np.uint8(1), data))
-            folded, starts, stops, owner = word_spans(data, begins[:-1], FOLD)
-            words = word_hashes(folded, starts, stops)
-            n_words = np.bincount(owner, minlength=block.num_rows)
-            runs = gram_hashes(words, owner, size)
-            whole = runs != np.iinfo(np.uint64).max
-            owners, runs = owner[whole], runs[whole]
-            first = np.cumsum(n_words) - n_words
-            for k in range(1, size):
-                short = np.flatnonzero(n_words == k)
-                owners = np.concatenate([owners, short])
-                runs = np.concatenate([runs, gram_hashes(words, owner, k)[first[short]]])
-            order = np.lexsort((runs, owners))
-            owners, runs = owners[order], runs[order]
-            new = np.ones(len(runs), bool)
-            new[1:] = (runs[1:] != runs[:-1]) | (owners[1:] != owners[:-1])
-            owners, runs = owners[new], runs[new]
-            sizes = np.bincount(owners, minlength=block.num_rows)
-            raw, ends = runs.tobytes(), np.cumsum(sizes) * 8
-            sets = [raw[e - 8 * n : e] for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-            keys = [xxhash.xxh3_128_digest(s) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=["doc_id", "n", "key", "runs"]
-            )
 
-    return find
+def _keys(runs: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A 128-bit hash of each set."""
+    raw, ends = runs.tobytes(), np.cumsum(sizes) * 8
+    return pa.array([xxhash.xxh3_128_digest(raw[e - 8 * n : e]) for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)], pa.binary())
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that several sets of a batch hold, with their number there."""
-    for batch in batches:
-        runs, counts = np.unique(np.frombuffer(b"".join(batch.column("runs").to_pylist()), np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(runs[counts > 1]), pa.array(counts[counts > 1])], names=["run", "sets"])
+def _lists(runs: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(runs))
 
 
-def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many of its first runs a set must show, so that no set of ``percent`` similarity or more is missed."""
-    return np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+def prefix_size(n, percent: int):
+    """Runs of a set of ``n`` that may miss in one of ``percent`` similarity or more, and one: the first so many of both have one in common."""
+    return n - (percent * n + 99) // 100 + 1
 
 
-def _prefixes(percent: int, common):
-    """A function for Arrow batches of sets that keeps each set's prefix under the order of the whole collection."""
+def _first_runs(size: int, percent: int):
+    """A function for Arrow batches of ``(doc_id, text, text_hash)`` that gives the size, the hash and the first runs of each text's set."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, rank = common.value
-        for batch in batches:
-            sizes = batch.column("n").to_numpy()
-            runs = np.frombuffer(b"".join(batch.column("runs").to_pylist()), np.int64)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.zeros(len(runs), np.int64)
-            if len(last):
-                at = np.minimum(np.searchsorted(last, runs), len(last) - 1)
-                place = np.where(last[at] == runs, rank[at], 0)
-            order = np.lexsort((runs, place, owner))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            runs, sizes = run_hashes(block.column("text"), size)
+            shown = np.where(sizes > 0, prefix_size(sizes, percent) + sizes // SPARE, 0)
             ahead = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = order[ahead < np.repeat(prefix_sizes(sizes, percent), sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix_sizes(sizes, percent))), pa.int32()), pa.array(runs[kept]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), batch.column("n"), batch.column("row"), lists], names=["doc_id", "key", "n", "row", "prefix"])
+            prefix = _lists(runs[ahead < np.repeat(shown, sizes)], shown)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), block.column("text_hash"), pa.array(sizes), _keys(runs, sizes), prefix], names=["doc_id", "text_hash", "n", "key", "prefix"]
+            )
+
+    return find
 
-    return cut
+
+def _whole_sets(size: int):
+    """A function for Arrow batches of ``text`` that gives each text's set and its hash."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            runs, sizes = run_hashes(block.column("text"), size)
+            yield pa.RecordBatch.from_arrays([_keys(runs, sizes), _lists(runs, sizes)], names=["key", "runs"])
+
+    return find
 
 
 def _meet(codes: np.ndarray, owner: np.ndarray, n: int, split: int) -> np.ndarray:
@@ -123,12 +120,12 @@ def _meet(codes: np.ndarray, owner: np.ndarray, n: int, split: int) -> np.ndarra
     return total
 
 
-def similar(left: list[bytes], right: list[bytes], percent: int) -> np.ndarray:
+def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Whether each set on the left and each on the right are ``percent`` similar or more."""
     sets = [*left, *right]
-    sizes = np.array([len(s) // 8 for s in sets])
+    sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    runs, codes, counts = np.unique(np.frombuffer(b"".join(sets), np.int64), return_inverse=True, return_counts=True)
+    runs, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     ahead = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     a, b = sizes[: len(left), None], sizes[None, len(left) :]
     found = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
@@ -136,7 +133,7 @@ def similar(left: list[bytes], right: list[bytes], percent: int) -> np.ndarray:
         mixed = runs * np.int64(-7046029254386353131)
     # Two more orders: the rarest of these sets' runs first, and an arbitrary one.
     for order in (np.lexsort((mixed[codes], counts[codes], owner)), np.lexsort((mixed[codes], owner))):
-        kept = order[ahead < np.repeat(prefix_sizes(sizes, percent), sizes)]
+        kept = order[ahead < np.repeat(prefix_size(sizes, percent), sizes)]
         found &= _meet(codes[kept], owner[kept], len(sets), len(left)) > 0
     rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
     if len(rows):
@@ -174,14 +171,35 @@ def _compare(percent: int):
         for batch in batches:
             for k in range(batch.num_rows):
                 left, right = (batch.column(c)[k].values for c in ("left", "right"))
-                found = similar(left.field("runs").to_pylist(), right.field("runs").to_pylist(), percent)
-                pairs = [p for p in connecting(found, left.field("row").to_numpy(), right.field("row").to_numpy()) if p[0] != p[1]]
+                found = similar(*([x.values.to_numpy() for x in side.field("runs")] for side in (left, right)), percent)
+                pairs = [p for p in connecting(found, left.field("node").to_numpy(), right.field("node").to_numpy()) if p[0] != p[1]]
                 if pairs:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs, strict=True)], names=["u", "v"])
 
     return links
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """The rows as a table to send to every task, if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= SENT else rows
+
+
+def _repeated(shown: DataFrame) -> DataFrame:
+    """Runs that several of ``shown(node, run)`` have: their number and the least node."""
+    return shown.groupBy("run").agg(F.count("*").alias("nodes"), F.min("node").alias("least")).filter("nodes > 1")
+
+
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of the sets whose prefixes meet, directly or over others, with the rarest runs first."""
+    every = sets.select("node", "n", F.explode("runs").alias("run"))
+    repeated = every.join(_repeated(every).select("run", "nodes"), "run")
+    in_set = Window.partitionBy("node")
+    # Runs of one set alone are the rarest: they come before the repeated ones in its prefix.
+    place = F.col("n") - F.count("*").over(in_set) + F.row_number().over(in_set.orderBy("nodes", "run"))
+    prefix = store(repeated.withColumn("place", place).filter(F.expr(f"place <= n - ceil({percent} * n / 100) + 1")).select("node", "run"), "prefixes")
+    return connected_components(store(prefix.join(_repeated(prefix), "run").select(F.col("node").alias("u"), F.col("least").alias("v")).distinct(), "meetings"))
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``docs``.
 
@@ -189,34 +207,37 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, id_colu
     is one run. Two documents are linked if they share at least ``percent`` of the runs that either has. ``component_id`` is
     the least ``doc_id`` reachable over links, null ids aside. A text without words is linked to nothing: its component is its own id.
     """
-    spark, id_type = docs.sparkSession, docs.schema[id_column].dataType
-    sets = texts_of(docs, id_column, text_column).mapInArrow(_shingles(size), schema_with(id_type, "n long, key binary, runs binary"))
-    sets = store(sets.withColumn("row", F.monotonically_increasing_id()), "word_runs")
-    common = sets.select("runs").mapInArrow(_common, "run long, sets long").groupBy("run").agg(F.sum("sets").alias("sets"))
-    common = common.orderBy(F.desc("sets"), "run").limit(COMMON).toPandas().sort_values("run")
-    last = spark.sparkContext.broadcast((common["run"].to_numpy(np.int64), common["sets"].to_numpy(np.int64)))
-
-    prefixes = sets.mapInArrow(_prefixes(percent, last), schema_with(id_type, "key binary, n long, row long, prefix array<long>"))
+    id_type = docs.schema[id_column].dataType
+    texts = texts_of(docs, id_column, text_column).withColumn("text_hash", F.xxhash64("text"))
+    firsts = texts.mapInArrow(_first_runs(size, percent), schema_with(id_type, "text_hash long, n long, key binary, prefix array<long>"))
+    firsts = store(firsts, "first_runs")
     # One set of each kind stands for all equal ones.
-    kinds = prefixes.filter("n > 0").groupBy("key").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    kinds = store(kinds, "kinds")
+    whole = firsts.groupBy("key").agg(*[F.min(c).alias(c) for c in ("doc_id", "text_hash", "n")], F.first("prefix").alias("prefix"))
+    kinds = store(whole.withColumn("node", F.monotonically_increasing_id()), "kinds")
+
     shown = kinds.select("node", F.explode("prefix").alias("run"))
-    meeting = shown.groupBy("run").agg(F.min("node").alias("v"), F.count("*").alias("sets")).filter("sets > 1")
-    groups = connected_components(store(shown.join(meeting, "run").select(F.col("node").alias("u"), "v").distinct(), "meetings"))
-    groups = store(groups.join(kinds.select("node", "n"), "node"), "groups")
+    met = shown.join(_repeated(shown), "run").groupBy("node").agg(F.count("*").alias("met"))
+    # Similar sets may be smaller, and then show fewer runs.
+    enough = F.expr(f"met > floor(ceil({percent} * n / 100) / {SPARE})")
+    left = store(kinds.join(met, "node").filter(enough).select("node", "key", "n", "text_hash"), "left")
+
+    hashes = left.select("text_hash").distinct()
+    chosen = texts.select("text", "text_hash").join(_sent(hashes), "text_hash", "left_semi").select("text")
+    sets = chosen.mapInArrow(_whole_sets(size), "key binary, runs array<long>").join(_sent(left.select("key", "node", "n")), "key")
+    sets = store(sets.groupBy("node").agg(F.first("n").alias("n"), F.first("runs").alias("runs")), "sets")
 
+    groups = store(_groups(sets, percent).join(sets.select("node", "n"), "node"), "groups")
     tiles = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n") / TILE_RUNS)).alias("tiles"))
-    placed = groups.join(tiles, "component").select(F.col("node").alias("row"), "component", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"))
-    placed = F.broadcast(placed) if groups.count() <= SENT else placed
-    tiled = sets.select("row", "runs").join(placed, "row").groupBy("component", "tile").agg(F.collect_list(F.struct("row", "runs")).alias("sets"))
+    placed = groups.join(tiles, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"))
+    tiled = sets.select("node", "runs").join(_sent(placed), "node").groupBy("component", "tile").agg(F.collect_list(F.struct("node", "runs")).alias("sets"))
     tiled = store(tiled, "tiles")
     right = tiled.select("component", F.col("tile").alias("other"), F.col("sets").alias("right"))
     pairs = tiled.withColumnRenamed("sets", "left").join(right, "component").filter("tile <= other")
     links = store(pairs.select("left", "right").mapInArrow(_compare(percent), "u long, v long"), "links")
 
-    linked = kinds.select("key", "node", "least").join(connected_components(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
-    linked = linked.select("key", "least", F.coalesce("component", "node").alias("component"))
-    named = linked.join(linked.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("key", "component_id")
-    return sets.select("doc_id", "n", "key").join(named, "key", "left").select(
+    linked = kinds.select("key", "node", "doc_id").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = linked.join(least, "component").select("key", "component_id")
+    return firsts.select("doc_id", "n", "key").join(named, "key").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )

@@ -38,11 +38,10 @@ def edited(rng, words, share):
     return " ".join(f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in words)
 
 
-@pytest.mark.parametrize(("tile_sets", "common"), [(1024, 1 << 20), (5, 3)])
-def test_equals_all_pairs(spark, odd_docs, monkeypatch, tile_sets, common):
+@pytest.mark.parametrize(("tile_sets", "sent"), [(1024, 1 << 20), (5, 3)])
+def test_equals_all_pairs(spark, odd_docs, monkeypatch, tile_sets, sent):
     monkeypatch.setattr(module, "TILE_SETS", tile_sets)
-    monkeypatch.setattr(module, "COMMON", common)
-    monkeypatch.setattr(module, "SENT", common)
+    monkeypatch.setattr(module, "SENT", sent)
     rng = random.Random(4)
     # Made up for the test: groups of near copies around the limit, short texts and a sentence that many texts share.
     rows = [(1000 + i, t) for i, t in enumerate(["a", "A b", "a  b", "a b c", "\0 \1", "\1 \0", "\0 \0", "ÀB c d e", "Àb c d e", "àb c d e"])]
@@ -61,7 +60,7 @@ def test_no_documents(no_docs):
 
 def test_similarity_of_sets_at_the_limit():
     def packed(numbers):
-        return np.array(sorted(numbers), np.int64).tobytes()
+        return np.array(sorted(numbers), np.int64)
 
     whole = packed(range(100))
     others = [packed(range(85)), packed(range(84)), packed(range(100, 200)), packed([*range(92), *range(200, 208)]), packed([*range(91), *range(200, 209)])]
