@@ -1,6 +1,7 @@
 """Page extraction against Python's own HTML parser over the stored pages."""
 
 import os
+import random
 import re
 from collections import Counter
 from html.parser import HTMLParser
@@ -166,3 +167,44 @@ def test_pages_vs_directory_classifies_each_college(spark, tables_dir):
     got = {r.college_id: (r.page_name, r.directory_name, r.page_ceeb, r.directory_ceeb, r.status)
            for r in P.pages_vs_directory(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_quotes_comments_and_scripts_match_html_parser(spark):
+    # Made up for the test: pages put together from pieces that look like tags but are none, and the reverse.
+    rng = random.Random(8)
+    fillers = [
+        "", " text &amp; more ", "<!-- <a class=\"dark11\" href=\"/no\">no</a> -->", "<!-- > -->", "<script>if (a<b) '<a class=\"dark11\">'</script>", "<b>bold",
+        "<STYLE>td > a {}</STYLE >", "<img alt='a > b' title=\"it's\">", "1 < 2 > 0", "\n" * 2000, "<br/>", "<a name='x' title='<a class=\"dark11\">'>other</a>", "<p don't>",
+    ]
+    attributes = [
+        "title=\"a > b\"", "title='</a>'", "disabled", "data-class=\"dark11\"", "title=\"x class=dark11 href=/no\"", "id = 5", "alt='<span class=\"collegename\">'", "title=\"it's <!-- \"",
+    ]
+
+    def tag(name, *own):
+        return f"<{name} {' '.join(rng.sample([*own, *rng.sample(attributes, 2)], len(own) + 2))}>"
+
+    rows = []
+    for i in range(400):
+        link = [tag(rng.choice("aA"), rng.choice(['class="dark11"', "class = 'dark11'", "CLASS=dark11", 'class="dark11 x"', ""]), f'href="/view?cid={i}"') + rng.choice(["", "a <i title='>'>b</i>", "<!-- c -->d"]) + "</a>" for _ in range(3)]
+        cells = [tag("td") + text + "</td>" for text in ("x", rng.choice(["CEEB Code", " <b>CEEB</b> Code", "<!-- CEEB Code -->"]), "12<!-- 3 -->4", "5")]
+        name = tag("span", "class=collegename") + "A <i title='</span>'>b</i></span>"
+        rows += [(2 * i, "https://x/index?letter=a", "".join(x + rng.choice(fillers) for x in ["", *link])), (2 * i + 1, "https://x/view?cid=12345", "".join(rng.choice(fillers) + x for x in [*cells[:1], name, *cells[1:]]))]
+    pages = spark.createDataFrame([(i, url, None, html) for i, url, html in rows], "page_id long, url string, fetched_at timestamp, html string")
+    links, fields = {}, {}
+    for i, _, html in rows:
+        parser = DetailParser() if i % 2 else LinkParser()
+        parser.feed(html)
+        parser.close()
+        if i % 2:
+            fields[i] = parser.name, parser.code()
+        else:
+            links |= {(i, k): link for k, link in enumerate(parser.links, 1)}
+    assert {(r.page_id, r.position): (r.href, r.link_text) for r in P.index_links(pages).collect()} == links
+    assert {r.page_id: (r.college_name, r.ceeb_code) for r in P.detail_fields(pages).collect()} == fields
+
+
+def test_an_unfinished_comment_hides_the_rest(spark):
+    # Made up for the test.
+    html = '<a class="dark11" href="/1">one</a><a class="dark11" href="/2">two <!-- <a class="dark11" href="/3">three</a>'
+    pages = spark.createDataFrame([(1, "https://x/index?letter=a", html), (2, "https://x/index?letter=b", ""), (3, "https://x/index?letter=c", None)], "page_id long, url string, html string")
+    assert [(r.href, r.link_text) for r in P.index_links(pages).orderBy("position").collect()] == [("/1", "one"), ("/2", "two")]
