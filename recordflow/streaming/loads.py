@@ -4,7 +4,7 @@ A file stream (``readStream`` over the landed table, ``trigger(availableNow)``)
 hands each micro-batch to ``foreachBatch``. An export may span several part files, which may fall into different
 micro-batches, so a batch only says which exports are new. The batch function
 
-1. reads the exports that no earlier batch applied whole from the landed table. Copies of applied
+1. reads the exports that no earlier batch applied whole from the landed table, skipping what holds none of them. Copies of applied
    exports are ignored; one that has gained records since fails the load, for it can't be applied twice,
 2. orders the new files (arrival order: landed_at, then export stamp, then
    name) and applies them with the same per-key folds as the batch jobs,
@@ -89,10 +89,27 @@ def run_file_stream(spark: SparkSession, source: str, schema_name: str, checkpoi
     query.awaitTermination()
 
 
+# Exports of a micro-batch whose names go into the scan one by one; of more, the scan gets the first and the last.
+NAMED_EXPORTS = 1000
+
+
+def whole_exports(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """All records of the exports that occur in ``landed``.
+
+    The names are part of the scan's filter, so Parquet row groups of other exports are skipped by their statistics.
+    """
+    seen = landed.select("export_file").distinct().persist()
+    first, last, n = seen.agg(F.min("export_file"), F.max("export_file"), F.count("*")).first()
+    if n <= NAMED_EXPORTS:
+        names = [r.export_file for r in seen.collect()]
+        seen.unpersist()
+        return table.filter(F.col("export_file").isin(names))
+    return table.filter(F.col("export_file").between(first, last)).join(seen, ["export_file"], "left_semi")
+
+
 def _new_exports(landed: DataFrame, source: str, schema_name: str, state: StreamState, batch: int) -> DataFrame:
     """The exports that appear in a micro-batch and weren't applied before, with all their records."""
-    seen = landed.select("export_file").distinct()
-    whole = state.spark.read.schema(schema_ddl(schema_name)).parquet(source).join(seen, ["export_file"], "left_semi")
+    whole = whole_exports(state.spark.read.schema(schema_ddl(schema_name)).parquet(source), landed)
     applied = state.applied_before(batch)
     now = whole.groupBy("export_file").agg(F.count_distinct("line_no").alias("n_now"))
     grown = now.join(applied, ["export_file"]).filter("n_now > n_records").select("export_file").take(3)

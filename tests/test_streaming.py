@@ -10,6 +10,7 @@ from recordflow.functions.stamps import file_stamp
 from recordflow.plans import aid as aid_plan
 from recordflow.session import checkpoint_root
 from recordflow.sources.tables import read_table
+from recordflow.streaming import loads
 from recordflow.streaming.loads import aid_stream, directory_stream
 
 DEFAULTS = aid_plan.AID_COMPARE_DEFAULTS
@@ -148,3 +149,16 @@ def test_streams_read_folders_of_part_files_and_resume(spark, tables_dir, tmp_pa
     pq.write_table(extra, tmp_path / "college_exports.parquet" / "part-4.parquet")
     with pytest.raises(Exception, match="gained records"):
         jobs.directory_stream_load(spark, str(tmp_path), state)
+
+
+@pytest.mark.parametrize("named", [1000, 2])
+def test_scan_skips_exports_that_a_batch_does_not_hold(spark, tables_dir, monkeypatch, capsys, named):
+    monkeypatch.setattr(loads, "NAMED_EXPORTS", named)
+    table = read_table(spark, tables_dir, "award_exports")
+    names = sorted(r[0] for r in table.select("export_file").distinct().collect())[2:5]
+    found = loads.whole_exports(table, table.filter(table.export_file.isin(names)))
+    assert Counter(found.collect()) == Counter(r for r in table.collect() if r.export_file in names)
+    found.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line and names[0] in line]
+    assert pushed and names[2] in pushed[0]
+    assert loads.whole_exports(table, table.filter("false")).collect() == []
