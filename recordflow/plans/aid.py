@@ -183,9 +183,9 @@ def staging(spark: SparkSession, tables_dir: str, extras: bool = False) -> DataF
     return build_staging(awards, catalog, extras)
 
 
-def aid_staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the aid staging rows and replace the staging table with them."""
-    store = run_store(spark, "aid_staging")
+def aid_staging_build(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build the aid staging rows and replace the staging table with them, which lasts in ``store_dir``."""
+    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "aid_staging")
     store.write_and_publish("aid_staging", staging(spark, tables_dir))
     return store.read("aid_staging")
 
@@ -390,13 +390,9 @@ def load_from_csv(spark: SparkSession, awards_folder: str, catalog_folder: str,
     return new
 
 
-def aid_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the latest exports. With ``store_dir``, the load builds on the table that the load before published there."""
+def aid_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     awards, catalog = _inputs(spark, tables_dir)
-    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "aid_load")
-    known = store.current_version("aid") is not None
-    target = store.read("aid") if known else read_table(spark, tables_dir, "aid_current")
-    new, _ = load_aid(spark, awards, catalog, target, store)
+    new, _ = load_aid(spark, awards, catalog, read_table(spark, tables_dir, "aid_current"), run_store(spark, "aid_load"))
     return new
 
 
@@ -427,12 +423,3 @@ def aid_staging_db_write(
     staged = store.read("aid_staging")
     replace_table(staged, url, table, properties, batch_size=batch_size)
     return staged
-
-
-def aid_cohort_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the aid table from one export per class year, replacing all contents of the one in ``store_dir``."""
-    awards, catalog = _inputs(spark, tables_dir)
-    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "aid_backfill")
-    rebuilt = build_staging(latest_file_per_class_year(awards), catalog)
-    version, _ = store.write_and_publish("aid", rebuilt)
-    return store.read("aid", version)

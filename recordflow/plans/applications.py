@@ -232,6 +232,7 @@ def load_applications(
     results: DataFrame,
     store: TableStore,
     arrival: bool = False,
+    last_id: int | None = None,
 ) -> dict[str, DataFrame]:
     """Replay the accepted staged files into progress and results; publish checked versions.
 
@@ -239,14 +240,15 @@ def load_applications(
     of staging before the replays), the merges read it back, and it is dropped
     once the new versions are written. Progress and results versions are published
     only when their key checks are empty; the deleted rows are always kept for
-    review. Returns ``progress``, ``results`` and ``deleted`` as written.
+    review. New results ids follow ``last_id``, if given, else the highest in ``results``.
+    Returns ``progress``, ``results`` and ``deleted`` as written.
     """
     scratch = run_store(spark, "application_scratch")
     scratch.write_and_publish("staging", staged)
     accepted = batch_order(scratch.read("staging").filter(~F.col("rejected")), arrival)
     tables = {"progress": (replay_progress(progress, accepted), progress_key_report)}
     # The new results and the deleted rows come from one fold: store it once, then split.
-    scratch.write_and_publish("results_replay", replay_results_tagged(results, accepted, high_water_mark(results)))
+    scratch.write_and_publish("results_replay", replay_results_tagged(results, accepted, high_water_mark(results) if last_id is None else last_id))
     new, audit = split_results(scratch.read("results_replay"))
     tables |= {"results": (new, results_key_report), "deleted": (audit, None)}
     out = {name: store.read(name, store.write_and_publish(name, df, check=check)[0]) for name, (df, check) in tables.items()}
@@ -313,13 +315,16 @@ def applications_for_cohort(spark: SparkSession, tables_dir: str, first_year: in
     return _exports(spark, tables_dir).filter(F.col("class_year").between(first_year, last_year))
 
 
-def application_staging_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage every landed export and replace each file's part of the staging table."""
-    store = run_store(spark, "application_staging")
-    staged = by_file_blocks(staged_landing(_exports(spark, tables_dir)).select(*STAGING_COLUMNS))
-    # One folder per export file, so a re-staged file replaces only its own folder.
-    store.write_and_publish("staging", staged, partition_by=["export_file"])
-    return store.read("staging").select(*STAGING_COLUMNS)
+def replace_staged(store: TableStore, staged: DataFrame) -> DataFrame:
+    """Put staged exports in the place of their earlier rows in the staging table; returns the whole table."""
+    store.replace_parts("staging", by_file_blocks(staged.select(*STAGING_COLUMNS)), "export_file")
+    return store.read_parts("staging", "export_file").select(*STAGING_COLUMNS)
+
+
+def application_staging_build(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stage every landed export and replace each file's part of the staging table, which lasts in ``store_dir``."""
+    store = TableStore(spark, store_dir) if store_dir else run_store(spark, "application_staging")
+    return replace_staged(store, staged_landing(_exports(spark, tables_dir)))
 
 
 def staging_limit_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,19 +368,13 @@ def application_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_state(kept_landing(_exports(spark, tables_dir)))
 
 
-def _load(spark: SparkSession, tables_dir: str, job: str, store_dir: str | None = None) -> dict[str, DataFrame]:
-    """The whole load. With ``store_dir``, it builds on the tables that the load before published there."""
-    store = TableStore(spark, store_dir) if store_dir else run_store(spark, job)
-
-    def current(name: str) -> DataFrame:
-        known = store.current_version(name) is not None
-        return store.read(name) if known else read_table(spark, tables_dir, f"{name}_current")
-
-    return load_applications(spark, staged_landing(_exports(spark, tables_dir)), current("progress"), current("results"), store)
+def _load(spark: SparkSession, tables_dir: str, job: str) -> dict[str, DataFrame]:
+    progress, results = (read_table(spark, tables_dir, t) for t in ("progress_current", "results_current"))
+    return load_applications(spark, staged_landing(_exports(spark, tables_dir)), progress, results, run_store(spark, job))
 
 
-def application_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return _load(spark, tables_dir, "application_load", store_dir)["progress"]
+def application_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "application_load")["progress"]
 
 
 def load_from_csv(spark: SparkSession, folder: str, progress: DataFrame, results: DataFrame, store: TableStore) -> DataFrame:
@@ -383,22 +382,14 @@ def load_from_csv(spark: SparkSession, folder: str, progress: DataFrame, results
     return load_applications(spark, staged_csv(spark, folder), progress, results, store)["progress"]
 
 
-def application_results_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return _load(spark, tables_dir, "application_results_load", store_dir)["results"]
+def application_results_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "application_results_load")["results"]
 
 
 def application_deletion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "application_deletion_audit")["deleted"]
 
 
-def progress_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return progress_key_report(_load(spark, tables_dir, "progress_key_check")["progress"])
-
-
-def results_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results_key_report(_load(spark, tables_dir, "results_key_check")["results"])
-
-
 def results_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications whose results history skips a stage, after the results load.
 

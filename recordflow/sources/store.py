@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 MARKER = "_PUBLISHED_v"
@@ -123,6 +124,26 @@ class TableStore:
         self.publish(table, version)
         return version, report
 
+    def replace_parts(self, table: str, df: DataFrame, part: str) -> None:
+        """Make the rows of ``df`` the whole content of those values of ``part`` that occur in it.
+
+        They go to a folder of their own, ``<root>/<table>/load=<N>``. Rows that they replace stay in older folders, where
+        :meth:`read_parts` passes them over.
+        """
+        load = max(self._loads(table), default=0) + 1
+        df.write.mode("errorifexists").partitionBy(part).parquet(f"{self._table_dir(table)}/load={load}")
+        self.publish(table, load)
+
+    def _loads(self, table: str) -> list[int]:
+        return [int(n.removeprefix("load=")) for n in self.fs.list_dirs(self._table_dir(table)) if n.startswith("load=")]
+
+    def read_parts(self, table: str, part: str) -> DataFrame:
+        """For each value of ``part`` the rows that replaced it last."""
+        unfinished = set(self._loads(table)) - set(self.published(table))
+        rows = self.spark.read.parquet(self._table_dir(table)).filter(~F.col("load").isin(list(unfinished)))
+        last = rows.groupBy(part).agg(F.max("load").alias("load"))
+        return rows.join(last, [part, "load"], "left_semi").drop("load")
+
     def drop(self, table: str) -> None:
         """Remove a table this store created (used for per-run staging tables)."""
         self.fs.delete(self._table_dir(table))

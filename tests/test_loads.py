@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import applications as A
+from recordflow.plans import lasting_loads
 from recordflow.sources.tables import read_table
 
 
@@ -136,13 +137,13 @@ def test_key_checks_report_repeated_keys_of_the_loaded_tables(spark, tables_dir)
     files = staged_files(spark, tables_dir)
     progress = [r.asDict() for r in read_table(spark, tables_dir, "progress_current").collect()]
     want = key_report(sequential_progress(progress, files), lambda r: (r["local_student_id"], r["college_id"]))
-    got = {(r.local_student_id, r.college_id): r.n_rows for r in A.progress_key_check(spark, tables_dir).collect()}
+    got = {(r.local_student_id, r.college_id): r.n_rows for r in lasting_loads.progress_key_check(spark, tables_dir).collect()}
     assert got == want
 
     results = [r.asDict() for r in read_table(spark, tables_dir, "results_current").collect()]
     final, _ = sequential_results(results, files)
     want = key_report(final, lambda r: (r["local_student_id"], r["college_id"], r["application_results_status"] or ""))
-    got = {(r.local_student_id, r.college_id, r.status_key): r.n_rows for r in A.results_key_check(spark, tables_dir).collect()}
+    got = {(r.local_student_id, r.college_id, r.status_key): r.n_rows for r in lasting_loads.results_key_check(spark, tables_dir).collect()}
     assert got == want
 
 
