@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import classify as C
 from recordflow.functions.names import clean_label, leading_code, search_text
 from recordflow.functions.stamps import district, file_stamp
-from recordflow.operators.dedup import first_non_null_per_key
+from recordflow.operators.dedup import first_non_null_per_key, unique_key_rows
 from recordflow.operators.headers import bind_by_header
 from recordflow.operators.merge import upsert
 from recordflow.plans.common import count_rows, dollars, null_safe_join, run_store
@@ -150,6 +150,11 @@ def catalog_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_names(catalog_preamble_scan(spark, tables_dir))
 
 
+def catalog_certain_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award names with exactly one record in the catalog, copies aside: no other category competes with theirs."""
+    return unique_key_rows(catalog_preamble_scan(spark, tables_dir).select("scholarship_name", "categories").distinct(), ["scholarship_name"])
+
+
 def award_catalog_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     awards, catalog = _inputs(spark, tables_dir)
     cat = first_category(catalog_records(catalog)).select("scholarship_name", "categories")

@@ -24,7 +24,7 @@ from recordflow.operators.dedup import first_per_key
 from recordflow.operators.ordinals import ordinal_within
 from recordflow.operators.replay import replay_status_history_tagged, replay_upsert, split_status_history
 from recordflow.plans.common import count_rows, run_store
-from recordflow.sources.csv import by_file_blocks, csv_export_scan, read_load_layout, write_load_layout
+from recordflow.sources.csv import by_file_blocks, csv_export_scan, csv_positional_scan, read_load_layout, write_load_layout
 from recordflow.sources.store import TableStore
 from recordflow.sources.tables import APPLICATION_TEXT_COLUMNS, empty_table, read_table
 
@@ -46,6 +46,9 @@ RESULTS_COLUMNS = [
     "platform_school_id", "local_school_id", "ceeb_code", "application_type", "date_of_status", "attending",
 ]
 RESULTS_TRACKED = ["platform_student_id", "platform_school_id", "local_school_id", "ceeb_code", "application_type", "attending"]
+# The twelve fields of a load file, by position.
+LOAD_FIELDS = dict.fromkeys(TEXT[:-1], "string") | {"active_flag": "string", "file_date": "date", "attending": "string"}
+UPLOAD_COLUMNS = ["export_file", "row_id", *LOAD_FIELDS, "rejected"]
 STAGING_COLUMNS = ["export_file", "line_no", "row_id", *TEXT, "active_flag", "file_date", "rejected"]
 AUDIT_COLUMNS = {
     "export_file": "export_file", "row_id": "deleted_row", "local_student_id": "deleted_sid",
@@ -81,11 +84,10 @@ def active_flag() -> F.Column:
 def keep_rows(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
     """The row that staging keeps per export file, student and college, with its file's ``stamp``.
 
-    Input: rows with missing-value spellings cleared.
+    Input: rows with missing-value spellings cleared. An ``active_flag`` that they bring counts as it is.
     """
-    flagged = rows.withColumn("active_flag", active_flag()).withColumn(
-        "file_date", load_date if load_date is not None else stamp_date("export_file")
-    )
+    flagged = rows if "active_flag" in rows.columns else rows.withColumn("active_flag", active_flag())
+    flagged = flagged.withColumn("file_date", load_date if load_date is not None else stamp_date("export_file"))
     kept = first_per_key(
         flagged, ["export_file", *KEYS], [F.lit(1) - F.col("active_flag"), F.col("line_no")]
     )
@@ -137,6 +139,16 @@ def staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     return stage(csv_export_scan(spark, folder, dict.fromkeys(TEXT, "string")))
 
 
+def upload(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Put the load files below ``folder`` in the place of their earlier rows in the staging table; returns the whole table.
+
+    Fields are taken by position (see :data:`LOAD_FIELDS`). Records whose flag is neither 0 nor 1 are dropped.
+    """
+    rows = csv_positional_scan(spark, folder, LOAD_FIELDS).filter(F.col("active_flag").isin("0", "1"))
+    staged = stage(rows.withColumn("active_flag", F.col("active_flag").cast("int")), F.col("file_date"))
+    return replace_staged(store, staged).select(*UPLOAD_COLUMNS)
+
+
 def limit_violations(staged: DataFrame) -> DataFrame:
     """One row per staged value longer than its column limit."""
     cells = F.explode(F.array(*[
@@ -353,12 +365,15 @@ def cancelled_without_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cancelled.join(active_keys, cond, "left_anti").select("export_file", "line_no", *TEXT)
 
 
+def load_layout(exports: DataFrame) -> DataFrame:
+    """The landed rows with the fields of a load file."""
+    rows = clear_tokens(landing_rows(exports), TEXT)
+    return rows.select("export_file", "line_no", *TEXT, active_flag().alias("active_flag"), stamp_date("export_file").alias("file_date"))
+
+
 def application_reformat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-column load layout per landed row, written as one CSV per export file."""
-    rows = clear_tokens(landing_rows(_exports(spark, tables_dir)), TEXT)
-    layout = rows.select(
-        "export_file", "line_no", *TEXT, active_flag().alias("active_flag"), stamp_date("export_file").alias("file_date")
-    )
+    layout = load_layout(_exports(spark, tables_dir))
     folder = run_store(spark, "application_reformat").root + "/reformatted"
     write_load_layout(layout, folder)
     return read_load_layout(spark, folder)

@@ -47,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop.get("hadoop.tmp.dir"))
     )
     shared = f"{base.toString()}/recordflow-{uuid.uuid4().hex}"
-    spark.conf.set("spark.checkpoint.dir", shared)
     spark.sparkContext.setCheckpointDir(shared)
     return shared
 
