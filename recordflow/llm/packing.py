@@ -1,11 +1,12 @@
 """Training sequences of related documents.
 
 Every document is cut into full windows, and what remains at its end is a tail. A tail is the
-seed of a sequence: a BM25 index, split into shards, ranks the unused tails by the seed's rarest tokens, and
+seed of a sequence: a BM25 index, split into shards, ranks the unused tails by all tokens of the seed, and
 they fill the window in that order. The last one is cut where the window ends; its rest stays
 available. So only the last sequence of a shard needs padding.
 
-Tails are dealt to shards by a min-hash of their tokens, so similar ones meet. A shard has a fixed number of tails.
+Tails are dealt to shards by a min-hash of their tokens, so similar ones meet. Tokenizers number their tokens by falling frequency, so
+higher ids, which say more about a text, are chosen more often. A shard has a fixed number of tails.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from recordflow.llm.tables import schema_with, store, text_blocks, texts_of
 from recordflow.llm.tokens import token_counter
 
-SHARD = 2048
-QUERY_TOKENS = 16
+# Tails in a shard.
+SHARD = 4096
+# Tokens that more than one in so many tails hold have their weights in a table of all tails.
+FREQUENT = 16
 K1, B = 1.2, 0.75
 
 
@@ -44,17 +47,45 @@ class TailIndex:
         self.term, self.frequency = term, frequency
         self.posted, self.weight = doc[order], weight[order]
         self.stop = np.cumsum(frequency)
+        frequent = np.flatnonzero(frequency * FREQUENT > self.n)
+        self.row = np.full(len(frequency), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), self.n), np.float32)
+        inside = self.row[term] >= 0
+        self.table[self.row[term[inside]], doc[inside]] = weight[inside]
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 of every tail for the rarest tokens of one that others share."""
+        """BM25 of every tail for the distinct tokens of one."""
         terms = self.term[self.begin[doc] : self.begin[doc + 1]]
-        terms = terms[self.frequency[terms] > 1]
-        if len(terms) > QUERY_TOKENS:
-            terms = terms[np.argpartition(self.frequency[terms], QUERY_TOKENS)[:QUERY_TOKENS]]
-        if not len(terms):
-            return np.zeros(self.n)
-        parts = [slice(self.stop[t] - self.frequency[t], self.stop[t]) for t in terms.tolist()]
-        return np.bincount(np.concatenate([self.posted[p] for p in parts]), np.concatenate([self.weight[p] for p in parts]), self.n)
+        rows = self.row[terms]
+        total = self.table[rows[rows >= 0]].sum(axis=0)
+        rare = terms[(rows < 0) & (self.frequency[terms] > 1)].tolist()
+        if rare:
+            parts = [slice(self.stop[t] - self.frequency[t], self.stop[t]) for t in rare]
+            total = total + np.bincount(np.concatenate([self.posted[p] for p in parts]), np.concatenate([self.weight[p] for p in parts]), self.n)
+        return total
+
+
+def best_first(scores: np.ndarray, head: int = 64) -> Iterator[int]:
+    """Where scores are above zero, highest first. Mostly the first few are asked for, so the others are sorted only when needed."""
+    near = np.flatnonzero(scores > 0)
+    if len(near) > head:
+        near = near[np.argpartition(-scores[near], head)]
+    for part in (near[:head], near[head:]):
+        yield from part[np.argsort(-scores[part], kind="stable")].tolist()
+
+
+def shard_key(ids: np.ndarray) -> int:
+    """Two tokens of a tail, drawn by weighted min-hashes: similar tails often draw the same ones. 0 without tokens."""
+    tokens = np.unique(ids).astype(np.uint64)
+    key = 0
+    for multiplier in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93) if len(tokens) else ():
+        with np.errstate(over="ignore"):
+            mixed = (tokens + np.uint64(1)) * np.uint64(multiplier)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        drawn = -np.log((mixed.astype(np.float64) + 1) / 2.0**64) / np.log(tokens + np.uint64(2))
+        key = key << 31 | int(tokens[np.argmin(drawn)])
+    return key
 
 
 def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -66,7 +97,7 @@ def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[tuple[int, int,
     for seed in range(index.n):
         if not free[seed]:
             continue
-        offset, ranked, at = 0, None, 0
+        offset, ranked = 0, None
         tail = seed
         while True:
             length = min(left[tail], window - offset)
@@ -76,13 +107,9 @@ def pack_tails(tails: list[np.ndarray], window: int) -> Iterator[tuple[int, int,
             if offset == window:
                 break
             if ranked is None:
-                score = index.scores(seed) * free
-                near = np.flatnonzero(score)
-                ranked = near[np.argsort(-score[near], kind="stable")].tolist()
-            while at < len(ranked) and not free[ranked[at]]:
-                at += 1
-            if at < len(ranked):
-                tail = ranked[at]
+                ranked = best_first(index.scores(seed) * free)
+            tail = next((t for t in ranked if free[t]), None)
+            if tail is not None:
                 continue
             while next_free < index.n and not free[next_free]:
                 next_free += 1
@@ -102,6 +129,7 @@ def pack_documents(
     keep_ids: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
+    shard: int = SHARD,
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``window`` tokens.
 
@@ -123,7 +151,7 @@ def pack_documents(
                 for start in range(0, len(ids), window):
                     raw = ids[start : start + window].tobytes()
                     full = len(raw) == 4 * window
-                    key = 0 if full else int((ids[start:].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(8)).min())
+                    key = 0 if full else shard_key(ids[start:-1])
                     rows.append((k, start, len(raw) // 4, zlib.crc32(raw), len(ids), raw if keep_ids or not full else None, full, key))
             owner, *columns = zip(*rows, strict=True)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.int64())
@@ -133,18 +161,18 @@ def pack_documents(
     pieces = texts.mapInArrow(cut, schema_with(id_type, f"{PIECE}, full boolean, key long"))
     pieces = store(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     tails = pieces.filter("not full")
-    shards = max(1, -(-tails.count() // (8 * SHARD)))
+    shards = max(1, -(-tails.count() // (4 * shard)))
     dealt = tails.repartitionByRange(shards, "key", "piece").sortWithinPartitions("key", "piece")
 
     def fill(batches):
-        for shard in _shards(batches):
-            ids = [np.frombuffer(x, np.uint32) for x in shard.column("ids").to_pylist()]
+        for rows in _shards(batches, shard):
+            ids = [np.frombuffer(x, np.uint32) for x in rows.column("ids").to_pylist()]
             seed, tail, start, length, offset = map(np.array, zip(*pack_tails(ids, window), strict=True))
             raw = [ids[t][s : s + n].tobytes() for t, s, n in zip(tail.tolist(), start.tolist(), length.tolist(), strict=True)]
-            numbers = {c: shard.column(c).to_numpy() for c in ("start", "doc_tokens", "piece")}
+            numbers = {c: rows.column(c).to_numpy() for c in ("start", "doc_tokens", "piece")}
             yield pa.RecordBatch.from_arrays(
                 [
-                    shard.column("doc_id").take(pa.array(tail)),
+                    rows.column("doc_id").take(pa.array(tail)),
                     pa.array(numbers["start"][tail] + start),
                     pa.array(length),
                     pa.array([zlib.crc32(x) for x in raw], pa.int64()),
@@ -164,17 +192,17 @@ def pack_documents(
     return every if keep_ids else every.drop("ids")
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of ``SHARD``, the last one shorter."""
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of ``size``, the last one shorter."""
     held: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
         while batch.num_rows:
-            part = batch.slice(0, SHARD - rows)
+            part = batch.slice(0, size - rows)
             batch = batch.slice(part.num_rows)
             held.append(part)
             rows += part.num_rows
-            if rows == SHARD:
+            if rows == size:
                 yield pa.concat_batches(held)
                 held, rows = [], 0
     if held:
