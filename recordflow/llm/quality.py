@@ -2,8 +2,9 @@
 
 Two kinds of rule decide. The first looks at a document alone: too few words, or too many
 words inside passages that repeat in it. The second looks across documents: lines found in
-many different documents of one host are boilerplate (menus, notices, licence lines). A document
-that has too few words without them is rejected, and ``remove_boilerplate`` takes them out of the others.
+many different documents of one host are boilerplate (menus, notices, licence lines). Near copies of a text count as one
+document, however many there are. A document
+that has too few words without these lines is rejected, and ``remove_boilerplate`` takes them out of the others.
 
 Everything is column expressions, so the work stays in the JVM.
 """
@@ -18,8 +19,11 @@ from recordflow.llm.tables import store
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
-# Two texts that share 95% of their windows agree in all of so many least hashes in two of three cases.
-KEY_HASHES = 8
+# A text's sketch is its least window hashes: for up to so many windows, similarity is exact, and beyond it an estimate.
+SKETCH = 64
+# Near copies are looked for under so many keys, each of which two of them share in most cases.
+COPY_KEYS = 8
+NEAR_PERCENT = 80
 
 
 def bound(value: Column, body) -> Column:
@@ -77,9 +81,42 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def copy_key(hashes: Column, text: Column) -> Column:
-    """A key that most near copies of a text share: its least window hashes."""
-    return F.when(F.size(hashes) > 0, F.xxhash64(F.slice(F.sort_array(hashes), 1, KEY_HASHES))).otherwise(F.xxhash64(text))
+def near(a: Column, b: Column) -> Column:
+    """Whether two sketches stand for texts that share at least ``NEAR_PERCENT`` percent of their windows."""
+    least = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return 100 * F.size(F.array_intersect(least, F.array_intersect(a, b))) >= NEAR_PERCENT * F.size(least)
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``(exact, original)`` for ``texts(exact, sketch)`` that are near copies of another one.
+
+    Under each key, texts are compared with the first one that has it. The least of those that are near is the original,
+    which a whole group of near copies has in common.
+    """
+
+    def key(k: int) -> Column:
+        return F.array_min(F.transform("sketch", lambda x: F.xxhash64(x, F.lit(k))))
+
+    keys = [key(k) for k in range(COPY_KEYS)]
+    keyed = texts.filter(F.size("sketch") > 0).select("exact", F.posexplode(F.array(*keys)).alias("kind", "key"))
+    firsts = keyed.groupBy("kind", "key").agg(F.min("exact").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    pairs = keyed.join(firsts, ["kind", "key"]).filter("exact != original").select("exact", "original").distinct()
+    originals = texts.select(F.col("exact").alias("original"), F.col("sketch").alias("other"))
+    return pairs.join(texts, "exact").join(originals, "original").filter(near(F.col("sketch"), F.col("other"))).groupBy("exact").agg(F.min("original").alias("original"))
+
+
+def boilerplate_lines(measured: DataFrame, max_line_documents: int) -> DataFrame:
+    """``(host, hash)`` of the lines that more than ``max_line_documents`` different documents of the host hold."""
+    held = measured.select("host", "exact", F.explode("lines").alias("line")).select("host", "exact", F.col("line.hash").alias("hash")).distinct()
+    often = held.groupBy("host", "hash").count().filter(F.col("count") > max_line_documents).select(F.col("host").alias("of"), F.col("hash").alias("same"))
+    copies = near_copies(measured.groupBy("exact").agg(F.first("sketch").alias("sketch")))
+    different = (
+        held.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("same")), "left_semi")
+        .join(copies, "exact", "left")
+        .select("host", "hash", F.coalesce("original", "exact").alias("document"))
+        .distinct()
+    )
+    return different.groupBy("host", "hash").count().filter(F.col("count") > max_line_documents).drop("count")
 
 
 def judge_quality(
@@ -90,7 +127,6 @@ def judge_quality(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     max_line_documents: int = 50,
-    max_line_words: int = 50,
     max_boilerplate_percent: int = 80,
 ) -> DataFrame:
     """One row per document with its figures and whether it is kept.
@@ -100,10 +136,9 @@ def judge_quality(
     ``max_boilerplate_percent`` percent of the words lie in boilerplate lines, or if fewer than ``min_words`` lie outside them.
     ``boilerplate_lines`` holds the hashes of these lines, null if there are none.
 
-    A line is boilerplate if more than ``max_line_documents`` different documents of its host hold it. Documents with the
-    same ``copy_key`` count once, so copying a text many times doesn't turn its lines into boilerplate. Some near copies
-    get a key of their own; half of the texts with a common key is taken off the count for them. Lines of more than ``max_line_words`` words are
-    repeated passages, which deduplication handles, and never boilerplate. A null host is a host of its own.
+    A line is boilerplate if more than ``max_line_documents`` different documents of its host hold it. Texts that share
+    ``NEAR_PERCENT`` percent of their five-word windows or more are one document there, so copying a text many times, changed or not, doesn't
+    turn its lines into boilerplate. A null host is a host of its own.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(host_column).cast("string").alias("host"), text.alias("text"))
@@ -114,7 +149,7 @@ def judge_quality(
                 F.size(w).cast("long").alias("n_words"),
                 F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                 covered_words(h).cast("long").alias("n_repeat_words"),
-                copy_key(h, F.col("text")).alias("copy"),
+                F.slice(F.sort_array(F.array_distinct(h)), 1, SKETCH).alias("sketch"),
             )
 
         return bound(window_hashes(w), of_windows)
@@ -132,17 +167,7 @@ def judge_quality(
     )
     measured = store(measured.select("row", "doc_id", "host", "f.*", "n_symbols", "n_dup_lines", "exact", "lines"), "quality")
 
-    short = F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] <= max_line_words), lambda x: x["hash"]))
-    texts = F.col("texts")
-    boilerplate = (
-        measured.select("host", "copy", "exact", F.explode(short).alias("hash"))
-        .groupBy("host", "hash", "copy")
-        .agg(F.countDistinct("exact").alias("texts"))
-        .groupBy("host", "hash")
-        .agg(F.sum(1 - F.when(texts > 1, texts / 2).otherwise(0)).alias("different"))
-        .filter(F.col("different") > max_line_documents)
-        .select("host", "hash")
-    )
+    boilerplate = boilerplate_lines(measured, max_line_documents)
     found = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     removed = (
         found.join(boilerplate, found["host"].eqNullSafe(boilerplate["host"]) & (found["hash"] == boilerplate["hash"]), "left_semi")
@@ -152,7 +177,7 @@ def judge_quality(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     enough = (100 * F.col("boilerplate_words") <= max_boilerplate_percent * F.col("n_words")) & (F.col("n_words") - F.col("boilerplate_words") >= min_words)
     return (
-        measured.drop("lines")
+        measured.drop("lines", "sketch")
         .join(removed, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)

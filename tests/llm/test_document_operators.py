@@ -101,6 +101,25 @@ def test_boilerplate_is_found_among_other_shared_lines_and_copies(spark):
     assert all(judged[2000 + i].boilerplate_words == 0 and judged[2000 + i].kept for i in range(600))
 
 
+@pytest.mark.parametrize("copies", [0, 300, 5000])
+def test_near_copies_neither_hide_nor_make_boilerplate(spark, copies):
+    # Made up for the test: 200 pages share a menu of 60 words; the copies hold it too, and each changes one of 400 other words.
+    rng = random.Random(1)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+
+    menu, copied = " ".join(words(60)), words(400)
+    rows = [(i, f"{menu}\n{' '.join(words(5))}") for i in range(100)] + [(100 + i, f"{menu}\n{' '.join(words(80))}") for i in range(100)]
+    for i in range(copies):
+        changed = [*copied[: i % 400], *words(1), *copied[i % 400 + 1 :]]
+        rows.append((1000 + i, "\n".join([menu, *(" ".join(changed[k : k + 40]) for k in range(0, 400, 40))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' source").repartition(8)
+    judged = judge_quality(docs).select("doc_id", "kept", "boilerplate_words").collect()
+    assert all(r.boilerplate_words == 60 for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == set(range(100))
+
+
 def test_boilerplate_lines_are_removed_and_too_short_rests_rejected(spark):
     import corpus_pipeline
 
