@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their format.
 They are the seeds of a bootstrap: the word before an entity is a lexical pattern. A pattern is trusted as far
 as the words that follow it, over all documents, are known entities; an identifier-like word
-that follows trusted patterns becomes a known entity in turn, which may bring further patterns. After a few
-rounds, whatever identifier-like word follows a trusted pattern is personal data too, whatever its format.
+that follows trusted patterns becomes a known entity in turn, which may bring further patterns. Once no new
+pattern appears, whatever identifier-like word follows a trusted pattern is personal data too, whatever its format.
 
 Everything is column expressions and joins, so the work stays in the JVM.
 """
@@ -12,6 +12,7 @@ Everything is column expressions and joins, so the work stays in the JVM.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,15 @@ FORMATS = {
     "id": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+",
 }
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
-ROUNDS = 3
+# Characters before an entity in which its last word is looked for first.
+NEARBY = 80
+
+
+def _last_word(text: Column) -> Column:
+    """The last word in lower case. Mostly the end of the text shows it whole, which saves splitting the rest."""
+    end = F.substring(text, -NEARBY, NEARBY)
+    enough = (F.length(text) <= NEARBY) | (F.size(words(end)) > 1)
+    return F.lower(F.try_element_at(words(F.when(enough, end).otherwise(text)), F.lit(-1)))
 
 
 def _found(kind: str) -> Column:
@@ -41,7 +50,7 @@ def _found(kind: str) -> Column:
         F.split(text, pattern, -1),
         lambda value, gap: F.when(
             value.isNotNull(),
-            F.struct(value.alias("value"), F.length(gap).alias("gap"), F.lower(F.try_element_at(words(F.substring(gap, -80, 80)), F.lit(-1))).alias("before")),
+            F.struct(value.alias("value"), F.length(gap).alias("gap"), _last_word(gap).alias("before")),
         ),
     )
     possible = text.contains("@") if kind == "email" else text.rlike("[0-9]")
@@ -86,16 +95,20 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame, totals: DataFrame, min
     edges = edges.groupBy("before", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n")).join(totals, "before")
     edges = store(edges, "edges")
     scores = edges.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
-    for turn in range(ROUNDS):
+    known = -1
+    for turn in count():
         scored = edges.join(scores, "value")
         patterns = scored.groupBy("before").agg(
             F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.max("total")).alias("trust"),
             F.sum(F.when(F.col("score") >= min_trust, 1).otherwise(0)).alias("support"),
         )
         patterns = store(patterns.filter((F.col("trust") >= min_trust) & (F.col("support") >= min_support)), f"patterns{turn}")
+        # Scores never fall, so the trusted patterns only grow in number.
+        known, before = patterns.count(), known
+        if known == before:
+            return patterns.select("before")
         reached = edges.join(patterns, "before", "left").groupBy("value")
         scores = reached.agg(F.max(F.greatest("seed", F.coalesce("trust", F.lit(0.0)))).alias("score"))
-    return patterns.select("before")
 
 
 def find_private(
@@ -145,13 +158,13 @@ def redact(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_co
     spans = found.select("doc_id", F.explode("found").alias("s")).select("doc_id", "s.*")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     cut = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    cuts = cut.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "from", "kind"))).alias("cuts"), F.max("end").alias("rest"))
+    cuts = cut.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "from", "kind"))).alias("spans to cut"), F.max("end").alias("end of cuts"))
     text = F.col(text_column)
 
     def piece(x: Column) -> Column:
         plain = F.substring(text, x["from"].cast("int") + 1, (x["start"] - x["from"]).cast("int"))
         return F.when(x["start"] >= x["from"], F.concat(plain, F.lit("<"), F.upper(x["kind"]), F.lit(">"))).otherwise("")
 
-    masked = F.concat(F.array_join(F.transform("cuts", piece), ""), F.substring(text, F.col("rest").cast("int") + 1, F.length(text)))
+    masked = F.concat(F.array_join(F.transform("spans to cut", piece), ""), F.substring(text, F.col("end of cuts").cast("int") + 1, F.length(text)))
     joined = docs.join(cuts.withColumnRenamed("doc_id", "cuts of"), F.col(id_column) == F.col("cuts of"), "left")
     return joined.select(*[F.coalesce(masked, text).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns])

@@ -149,7 +149,8 @@ def judge_quality(
                 F.size(w).cast("long").alias("n_words"),
                 F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                 covered_words(h).cast("long").alias("n_repeat_words"),
-                F.slice(F.sort_array(F.array_distinct(h)), 1, SKETCH).alias("sketch"),
+                # The upper halves keep the order of the hashes.
+                F.transform(F.slice(F.sort_array(F.array_distinct(h)), 1, SKETCH), lambda x: F.shiftright(x, 32).cast("int")).alias("sketch"),
             )
 
         return bound(window_hashes(w), of_windows)

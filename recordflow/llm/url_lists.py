@@ -54,14 +54,14 @@ def match_lists(captures: DataFrame, changes: DataFrame, url_column: str = "url"
     prefixes = F.transform(F.sequence(F.lit(0), F.size("path")), lambda i: F.array_join(F.slice("path", 1, i), "/"))
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.when(p == "", s).otherwise(F.concat_ws("/", s, p)))))
     found = split.select("url", F.explode(F.array_distinct(keys)).alias("entry")).join(history, "entry")
-    found = found.groupBy("url").agg(F.collect_list(F.struct("entry", "history")).alias("candidates"))
+    found = found.groupBy("url").agg(F.collect_list(F.struct("entry", "history")).alias("entries that fit"))
 
     time = F.col(time_column)
     active = F.filter(
-        "candidates",
+        "entries that fit",
         lambda c: F.exists(c["history"], lambda h: (h["valid_from"] <= time) & (h["valid_until"].isNull() | (time < h["valid_until"]))),
     )
     kept = [c for c in captures.columns if c not in ("listed", "entries")]
-    joined = captures.join(found.select(F.col("url").alias("url of list"), "candidates"), F.col(url_column) == F.col("url of list"), "left")
+    joined = captures.join(found.select(F.col("url").alias("url of list"), "entries that fit"), F.col(url_column) == F.col("url of list"), "left")
     entries = F.array_sort(F.transform(F.coalesce(active, F.array()), lambda c: c["entry"]))
     return joined.select(*[F.col(f"`{c}`") for c in kept], (F.size(entries) > 0).alias("listed"), entries.alias("entries"))
