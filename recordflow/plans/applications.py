@@ -411,7 +411,13 @@ def results_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``submitted`` is missing where a result has no submission row, ``accepted`` where a student attends without
     that result; ``later_since`` is the earliest date of the later stage.
     """
-    history = application_results_load(spark, tables_dir).filter("local_student_id is not null and college_id is not null")
+    accepted = batch_order(staged_landing(_exports(spark, tables_dir)).filter(~F.col("rejected")))
+    # The report shows no row ids, so new rows need no unique ones.
+    replayed = replay_status_history_tagged(
+        read_table(spark, tables_dir, "results_current").select(*RESULTS_COLUMNS), accepted.withColumn("new_id", F.col("row_id")),
+        KEYS, "application_results_status", RESULTS_TRACKED, "_order",
+    )
+    history = split_results(replayed)[0].filter("local_student_id is not null and college_id is not null")
     word = F.lower(F.trim("application_results_status"))
     submission = is_missing("application_results_status") | (word == "")
     attends = F.lower(F.trim("attending")).eqNullSafe("yes")
