@@ -14,6 +14,8 @@ Loads replay the accepted files in batch order - export stamp, then file name
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ AUDIT_COLUMNS = {
     "college_id": "deleted_cid", "application_results_status": "deleted_status",
     "date_of_status": "deleted_status_date", "attending": "deleted_attending",
 }
+# Results that are a college's decision, in lower case.
+DECIDED = ["accepted", "denied", "waitlisted", "deferred"]
 _ACTIVE_RANK = 1 << 31
 
 
@@ -296,10 +300,13 @@ def ingest_audit(rows: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- latest state
 
-def latest_state(staged: DataFrame) -> DataFrame:
-    """Each (student, college) as it stood in the latest file listing it (stamp, then file name)."""
+def latest_state(staged: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Each (student, college) as it stood in the latest file listing it (stamp, then file name).
+
+    ``more`` names further columns to take from that file's row.
+    """
     cols = ["platform_student_id", "ceeb_code", "application_status", "application_type",
-            "application_results_status", "attending", "active_flag", "class_year"]
+            "application_results_status", "attending", "active_flag", "class_year", *more]
     row = F.struct(*[F.col(c) for c in cols], F.col("export_file").alias("last_file"))
     return (
         staged.filter(F.col("local_student_id").isNotNull() & F.col("college_id").isNotNull())

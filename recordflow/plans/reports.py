@@ -16,8 +16,6 @@ from recordflow.plans.directory import directory_records
 from recordflow.session import checkpoint_root
 from recordflow.sources.tables import read_table
 
-DECIDED = ["accepted", "denied", "waitlisted", "deferred"]
-
 
 def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "application_exports")
@@ -50,7 +48,7 @@ def college_application_funnel(spark: SparkSession, tables_dir: str) -> DataFram
 
 def acceptance_rate_by_college(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = app.result_word()
-    decided = _latest(spark, tables_dir).filter((F.col("active_flag") == 1) & result.isin(DECIDED))
+    decided = _latest(spark, tables_dir).filter((F.col("active_flag") == 1) & result.isin(app.DECIDED))
     return (
         decided.groupBy("college_id", F.upper(F.trim("application_type")).alias("application_type"))
         .agg(count_rows().alias("n_decided"), _count_if(result == "accepted").alias("n_accepted"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.session import run_folder
 from recordflow.sources.tables import read_table, table_path
-from recordflow.streaming.loads import aid_stream, application_stream, directory_stream, ingest_audit_stream
+from recordflow.streaming.loads import aid_stream, alert_stream, application_stream, directory_stream, ingest_audit_stream
 
 
 def aid_stream_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -34,3 +34,8 @@ def directory_stream_load(spark: SparkSession, tables_dir: str, state_dir: str |
 
 def export_ingest_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return ingest_audit_stream(spark, table_path(tables_dir, "application_exports"), state_dir or run_folder(spark, "ingest_audit"))
+
+
+def decision_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Which students have a new college decision, each decision once, as the exports land."""
+    return alert_stream(spark, table_path(tables_dir, "application_exports"), state_dir or run_folder(spark, "decision_alerts"))

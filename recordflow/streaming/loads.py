@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.stamps import file_stamp
@@ -68,6 +68,11 @@ class StreamState:
         if not self._batches(table):
             self.write(table, -1, initial)
 
+    def all_before(self, table: str, batch: int | None = None) -> DataFrame | None:
+        """The rows that all micro-batches before ``batch`` wrote to ``table``, or all micro-batches at all."""
+        paths = [self.path(table, b) for b in self._batches(table) if batch is None or b < batch]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def final(self, table: str) -> DataFrame:
         done = self._batches(table)
         if not done:
@@ -209,6 +214,49 @@ def ingest_audit_stream(
     return spark.read.parquet(*parts) if parts else spark.createDataFrame([], app.INGEST_AUDIT_DDL)
 
 
+# --------------------------------------------------------------------------- decisions
+
+ALERT_DDL = "local_student_id string, college_id string, decision string, export_file string, landed_at timestamp, previous_decision string"
+
+
+def new_decisions(rows: DataFrame) -> DataFrame:
+    """Each application's decisions in ``rows`` of new exports, each with the first export in arrival order that lists it."""
+    kept = app.keep_rows(app.tokens_cleared(app.landing_rows(rows).drop("landed_at"))).dropna(subset=app.KEYS)
+    decided = kept.filter((F.col("active_flag") == 1) & app.result_word().isin(app.DECIDED))
+    landed = app.landing_rows(rows).groupBy("export_file").agg(F.min("landed_at").alias("landed_at"))
+    return (
+        decided.join(landed, ["export_file"])
+        .groupBy(*app.KEYS, app.result_word().alias("decision"))
+        .agg(F.min(F.struct("landed_at", "stamp", "export_file")).alias("seen"))
+    )
+
+
+def alert_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """One alert per application and decision, sent when the first export with it lands; returns all alerts.
+
+    Each micro-batch adds its own alerts. Those of earlier ones are only read, to leave out decisions that had an alert and to tell
+    which decision came before. Rows without a student or a college give no alert.
+    """
+    state = StreamState(spark, root)
+
+    def process(batch_df: DataFrame, batch_id: int) -> None:
+        rows = _new_exports(batch_df, source, "application_exports", state, batch_id)
+        found = new_decisions(rows).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        sent = state.all_before("alerts", batch_id)
+        if sent is not None:
+            found = found.join(sent, [*app.KEYS, "decision"], "left_anti").unionByName(sent.select(*found.columns))
+        before = F.lag("decision").over(Window.partitionBy(*app.KEYS).orderBy("batch", "seen"))
+        alerts = found.withColumn("previous_decision", before).filter(F.col("batch") == batch_id)
+        state.write("alerts", batch_id, alerts)
+        _log_applied(state, batch_id, app.landing_rows(rows))
+
+    run_file_stream(spark, source, "application_exports", f"{root}/_checkpoint", process)
+    alerts = state.all_before("alerts")
+    if alerts is None:
+        return spark.createDataFrame([], ALERT_DDL)
+    return alerts.select(*app.KEYS, "decision", "seen.export_file", "seen.landed_at", "previous_decision")
+
+
 # --------------------------------------------------------------------------- directory
 
 def directory_stream(
