@@ -15,7 +15,7 @@ from rows import ROWS
 from recordflow.llm.context_tree import score_texts
 from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
-from recordflow.llm.passages import chain_links, edits, shared_passages
+from recordflow.llm.passages import chain_links, edits, follow, shared_passages
 from recordflow.llm.private_data import find_private, redact
 from recordflow.llm.quality import judge_quality, remove_boilerplate
 from recordflow.llm.simhash import near_duplicates
@@ -25,6 +25,8 @@ from recordflow.llm.tokens import token_counter
 from recordflow.llm.url_lists import match_lists
 
 BLANK_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+# Lengths of shared passages, and every how many words one differs.
+EDITED = [(60, 20), (60, 15), (60, 10), (200, 10), (200, 8)]
 ITEM_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -308,6 +310,36 @@ def test_passages_are_found_whole_though_their_halves_are_common(spark):
     assert {r.doc_id for r in found} | {r.other_id for r in found} == {*(f"whole{p}" for p in range(12)), *(f"half{p}" for p in range(8, 12))}
 
 
+@pytest.fixture(scope="module")
+def edited_passages(spark):
+    """How many of 100 pairs of documents are found for each ``(words, n)``: a shared passage of which every nth word differs."""
+    rng = random.Random(1)
+
+    def words(size):
+        return [f"w{rng.randrange(3000)}" for _ in range(size)]
+
+    rows = []
+    for size, n in EDITED:
+        for pair in range(100):
+            first = words(size)
+            second = [f"c{rng.randrange(3000)}" if k % n == n - 1 else w for k, w in enumerate(first)]
+            rows += [(f"{size} {n} {pair}/{side}", " ".join(words(80) + passage + words(80))) for side, passage in enumerate((first, second))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    pairs = {(r.doc_id[:-2], r.other_id[:-2]) for r in found if r.end - r.start >= 50}
+    assert all(a == b for a, b in pairs)
+    return Counter(tuple(map(int, a.split()[:2])) for a, _ in pairs)
+
+
+@pytest.mark.parametrize("case", EDITED)
+def test_passages_with_spread_edits_are_found(edited_passages, case):
+    assert edited_passages[case] >= 90
+
+
+def test_passages_end_where_the_texts_part():
+    a, b = list("abcdefghijkl"), list("abXdefgYhijkl")
+    assert follow(a, b, 0.85) == (2, 2, 0) and follow(a, b, 0.8) == (12, 13, 2) and follow(a, a, 1.0) == (12, 12, 0)
+
+
 def test_chains_follow_both_texts():
     a, b = np.array([0, 10, 20, 30, 40]), np.array([0, 10, 300, 30, 40])
     assert sorted(map(list, chain_links(a, b))) == [[0, 1, 3, 4], [2]]
