@@ -24,6 +24,7 @@ def ordinal_within(
     name: str,
     block: int = DEFAULT_BLOCK,
     any_in_group: Mapping[str, Column] | None = None,
+    of_group: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group by ``order``.
 
@@ -31,9 +32,11 @@ def ordinal_within(
     ``any_in_group`` maps new column names to boolean conditions; each new column is
     true on every row of a group where the condition holds for some row. The
     flags ride on the same small per-block count table, so they cost no extra
-    pass over the rows.
+    pass over the rows. ``of_group`` maps new column names to expressions over the
+    group columns alone, which are computed on that table too and not for every row.
     """
     flags = dict(any_in_group or {})
+    shared = [c.alias(new) for new, c in (of_group or {}).items()]
     with_block = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
     block_aggs = [F.count(F.lit(1)).alias("_n")] + [
         F.max(F.coalesce(cond, F.lit(False))).alias(f"_any_{flag}") for flag, cond in flags.items()
@@ -43,7 +46,7 @@ def ordinal_within(
     whole = Window.partitionBy(*groups)
     offsets = counts.select(
         *groups, "_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"),
-        *[F.max(f"_any_{flag}").over(whole).alias(flag) for flag in flags],
+        *[F.max(f"_any_{flag}").over(whole).alias(flag) for flag in flags], *shared,
     )
     joined = with_block.join(offsets, [*groups, "_blk"], "inner")
     in_block = Window.partitionBy(*[F.col(g) for g in groups], F.col("_blk")).orderBy(F.col(order))

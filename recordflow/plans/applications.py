@@ -90,12 +90,18 @@ def keep_rows(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
 
     Input: rows with missing-value spellings cleared. An ``active_flag`` that they bring counts as it is.
     """
+    kept = _first_rows(rows if load_date is None else rows.withColumn("file_date", load_date))
+    return kept.withColumns({name: c for name, c in _of_file().items() if name not in kept.columns})
+
+
+def _of_file() -> dict[str, F.Column]:
+    """What the name of an export file tells."""
+    return {"file_date": stamp_date("export_file"), "stamp": file_stamp("export_file")}
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
     flagged = rows if "active_flag" in rows.columns else rows.withColumn("active_flag", active_flag())
-    flagged = flagged.withColumn("file_date", load_date if load_date is not None else stamp_date("export_file"))
-    kept = first_per_key(
-        flagged, ["export_file", *KEYS], [F.lit(1) - F.col("active_flag"), F.col("line_no")]
-    )
-    return kept.withColumn("stamp", file_stamp("export_file"))
+    return first_per_key(flagged, ["export_file", *KEYS], [F.lit(1) - F.col("active_flag"), F.col("line_no")])
 
 
 def over_limit() -> F.Column:
@@ -112,8 +118,10 @@ def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
     Columns: the staging layout plus ``stamp`` and the other columns of ``rows``.
     """
     rank = F.col("active_flag").cast("long") * _ACTIVE_RANK + F.col("line_no")
-    kept = keep_rows(rows, load_date).withColumn("_rank", rank)
-    return ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": over_limit()}).drop("_rank")
+    kept = _first_rows(rows if load_date is None else rows.withColumn("file_date", load_date)).withColumn("_rank", rank)
+    # File names are parsed once per file: for every row that takes longer than the rest of staging.
+    of_file = {name: c for name, c in _of_file().items() if name not in kept.columns}
+    return ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": over_limit()}, of_group=of_file).drop("_rank")
 
 
 def tokens_cleared(rows: DataFrame) -> DataFrame:

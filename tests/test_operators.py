@@ -45,6 +45,12 @@ def test_ordinal_within_numbers_across_blocks(spark):
     assert {(r.g, r.o): r.n for r in got} == expect
 
 
+def test_ordinal_within_adds_columns_of_the_group(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 200), ("b", 7)], "g string, o long")
+    got = ordinal_within(df, ["g"], "o", "n", block=64, of_group={"up": F.upper("g")}).collect()
+    assert {(r.g, r.o, r.n, r.up) for r in got} == {("a", 1, 1, "A"), ("a", 200, 2, "A"), ("b", 7, 1, "B")}
+
+
 AID_DEFAULTS = {"amount": 0, "label": ""}
 
 
