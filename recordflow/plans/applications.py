@@ -179,11 +179,18 @@ def limit_violations(staged: DataFrame) -> DataFrame:
 
 def with_new_ids(staged: DataFrame, order: str, high_water: int) -> DataFrame:
     """Give every staged row an id no results row has used: the high-water mark, plus the
-    staged rows of earlier files in replay order, plus the row's staging number."""
-    files = staged.groupBy("export_file").agg(F.first(order).alias("_fo"), F.max("row_id").alias("_n"))
-    before = Window.orderBy("_fo").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("export_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return staged.join(offsets, ["export_file"]).withColumn(
+    staged rows of earlier files in replay order, plus the row's staging number.
+
+    ``order`` becomes the file's place in replay order: rows are sorted and moved faster with a number than with file names.
+    """
+    # Every row of a file has the same order. Grouped by its fields, the rows are hashed; to pick a struct they'd be sorted.
+    fields = [f"_fo{k}" for k in range(len(staged.schema[order].dataType.fields))]
+    values = [F.col(f"{order}.{f.name}").alias(name) for name, f in zip(fields, staged.schema[order].dataType.fields, strict=True)]
+    files = staged.groupBy("export_file", *values).agg(F.max("row_id").alias("_n"))
+    by_file = Window.orderBy(*fields)
+    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("export_file", F.row_number().over(by_file).alias(order), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return staged.drop(order).join(offsets, ["export_file"]).withColumn(
         "new_id", (F.lit(high_water) + F.col("_off") + F.col("row_id")).cast("long")
     ).drop("_off")
 

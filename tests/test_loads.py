@@ -161,3 +161,10 @@ def test_historic_load_applies_archive_files_in_period_order_from_empty(spark, t
     want = bag(sequential_progress([], [files[k] for k in sorted(files)]), A.PROGRESS_COLUMNS)
     got = bag([r.asDict() for r in A.historic_application_load(spark, tables_dir).collect()], A.PROGRESS_COLUMNS)
     assert got == want
+
+
+def test_new_ids_follow_the_files_in_replay_order(spark):
+    rows = [("b.csv", 1, 1), ("b.csv", 1, 2), ("a.csv", 2, 1), ("c.csv", None, 1)]
+    staged = spark.createDataFrame(rows, "export_file string, stamp int, row_id long")
+    got = A.with_new_ids(A.batch_order(staged), "_order", 10).collect()
+    assert {(r.export_file, r.row_id, r._order, r.new_id) for r in got} == {("c.csv", 1, 1, 11), ("b.csv", 1, 2, 12), ("b.csv", 2, 2, 13), ("a.csv", 1, 3, 14)}
