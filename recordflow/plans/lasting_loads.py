@@ -110,12 +110,13 @@ def load_new_exports(exports: DataFrame, progress: DataFrame, results: DataFrame
         return Tables(progress, results)
 
     scratch = run_store(exports.sparkSession, "staged_exports")
-    scratch.write_and_publish("staging", app.staged_landing(new))
-    staged = scratch.read("staging")
+    staged = app.staged_landing(new)
     last_id = max(app.high_water_mark(results), last.last_id if last else 0)
     written = ["progress", "results", "deleted"]
     if recover:
-        staged = staged.withColumn("reason", F.when(~keys_present(app.KEYS), "missing id").when(app.over_limit(), "too long"))
+        # Read twice here: once for the records set aside, once for the load, which stores what it gets.
+        scratch.write_and_publish("staging", staged)
+        staged = scratch.read("staging").withColumn("reason", F.when(~keys_present(app.KEYS), "missing id").when(app.over_limit(), "too long"))
         aside = _set_aside(staged, "application_exports")
         if not last:
             old_progress = _reasons(progress, app.KEYS, [F.desc("active_flag")])
@@ -132,7 +133,8 @@ def load_new_exports(exports: DataFrame, progress: DataFrame, results: DataFrame
         raise RefusedLoad(reports)
     used = loaded["results"].select("row_id").union(loaded["deleted"].select("deleted_row")).agg(F.max("row_id")).first()[0]
     _log(store, new, written, max(last_id, used or 0))
-    scratch.drop("staging")
+    if recover:
+        scratch.drop("staging")
     return Tables(loaded["progress"], loaded["results"])
 
 

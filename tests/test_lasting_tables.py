@@ -96,6 +96,18 @@ def test_refused_load_raises_and_leaves_the_tables_as_they_were(spark, data_dir,
         lasting_loads.application_load(spark, tables, f"{store.root}-given")
 
 
+def test_checked_load_stores_its_staged_rows_once(spark, data_dir, monkeypatch):
+    written, write = [], TableStore.write_version
+
+    def recorded(self, table, *args, **kwargs):
+        written.append(table)
+        return write(self, table, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write_version", recorded)
+    lasting_loads.progress_key_check(spark, f"{data_dir}/sf0.001")
+    assert written.count("staging") == 1 and {"progress", "results", "deleted"} <= set(written)
+
+
 def test_staging_an_export_again_replaces_only_its_rows(spark, data_dir, store):
     exports = read_table(spark, f"{data_dir}/sf0.001", "application_exports")
     staged = applications.staged_landing(exports).cache()
