@@ -45,6 +45,7 @@ def replay_upsert(
     cols = list(cols)
     steps = (
         staged.filter(keys_present(keys))
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols]))).alias("_steps"))
     )
@@ -102,6 +103,7 @@ def replay_status_history_tagged(
     step_fields = [new_id, status, *attrs, batch_date, batch_name, active, stage]
     steps = (
         staged.filter(keys_present(keys))
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in step_fields]))).alias("_steps"))
     )
