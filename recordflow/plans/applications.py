@@ -119,7 +119,7 @@ def stage(rows: DataFrame, load_date: F.Column | None = None) -> DataFrame:
     """
     rank = F.col("active_flag").cast("long") * _ACTIVE_RANK + F.col("line_no")
     kept = _first_rows(rows if load_date is None else rows.withColumn("file_date", load_date)).withColumn("_rank", rank)
-    # File names are parsed once per file: for every row that takes longer than the rest of staging.
+    # File names are parsed once per block of a file's rows, not for every row.
     of_file = {name: c for name, c in _of_file().items() if name not in kept.columns}
     return ordinal_within(kept, ["export_file"], "_rank", "row_id", any_in_group={"rejected": over_limit()}, of_group=of_file).drop("_rank")
 
