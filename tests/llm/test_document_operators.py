@@ -310,6 +310,20 @@ def test_passages_are_found_whole_though_their_halves_are_common(spark):
     assert {r.doc_id for r in found} | {r.other_id for r in found} == {*(f"whole{p}" for p in range(12)), *(f"half{p}" for p in range(8, 12))}
 
 
+def test_passages_are_found_though_longer_parts_of_them_are_held_elsewhere(spark):
+    def run(name, size):
+        return " ".join(f"{name}w{k}" for k in range(size))
+
+    rows = []
+    for p in range(20):
+        # Many documents hold the middle alone, so most often one of them is the first holder of its runs.
+        middle = run(f"p{p}m", 44)
+        rows += [(f"whole{p}/{i}", f"{run(f'x{p}n{i}', 40)} {run(f'p{p}a', 4)} {middle} {run(f'p{p}b', 4)} {run(f'y{p}n{i}', 40)}") for i in range(2)]
+        rows += [(f"middle{p}/{i}", f"{run(f'u{p}n{i}', 40)} {middle} {run(f'v{p}n{i}', 40)}") for i in range(40)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id string, text string"), min_similarity=1.0).collect()
+    assert bag((*sorted((r.doc_id, r.other_id)), r.start, r.end, r.similarity) for r in found) == bag((f"whole{p}/0", f"whole{p}/1", 40, 92, 1.0) for p in range(20))
+
+
 @pytest.fixture(scope="module")
 def edited_passages(spark):
     """How many of 100 pairs of documents are found for each ``(words, n)``: a shared passage of which every nth word differs."""
