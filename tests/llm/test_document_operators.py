@@ -15,7 +15,7 @@ from rows import ROWS
 from recordflow.llm.context_tree import score_texts
 from recordflow.llm.decontamination import find_contamination
 from recordflow.llm.packing import pack_documents
-from recordflow.llm.passages import chain_links, edits, follow, shared_passages
+from recordflow.llm.passages import bit_table, chain_links, edits, follow, in_table, shared_passages
 from recordflow.llm.private_data import find_private, redact
 from recordflow.llm.quality import judge_quality, remove_boilerplate
 from recordflow.llm.simhash import near_duplicates
@@ -324,6 +324,33 @@ def test_passages_are_found_though_longer_parts_of_them_are_held_elsewhere(spark
     assert bag((*sorted((r.doc_id, r.other_id)), r.start, r.end, r.similarity) for r in found) == bag((f"whole{p}/0", f"whole{p}/1", 40, 92, 1.0) for p in range(20))
 
 
+def rows_moved(plan):
+    """Rows that each shuffle of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_moved(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return rows_moved(plan.plan())
+    mine = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "ShuffleExchangeExec" else []
+    return mine + [n for k in range(plan.children().size()) for n in rows_moved(plan.children().apply(k))]
+
+
+def test_texts_that_share_no_passage_are_not_moved(spark):
+    shared = " ".join(f"shared{k}" for k in range(60))
+    rows = [(i, " ".join(f"w{i}n{k}" for k in range(100)) + (f" {shared}" if i < 2 else "")) for i in range(300)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert [{r.doc_id, r.other_id} for r in found.collect()] == [{0, 1}]
+    moved = rows_moved(found._jdf.queryExecution().executedPlan())
+    assert moved and max(moved) < 10
+
+
+def test_bit_table_holds_all_its_hashes(spark):
+    hashes = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 2000)
+    table = bit_table(spark.createDataFrame([(int(h),) for h in hashes[:1000]], "h long"))
+    found = in_table(table, hashes.view(np.uint64))
+    assert found[:1000].all() and found[1000:].sum() < 10
+
+
 @pytest.fixture(scope="module")
 def edited_passages(spark):
     """How many of 100 pairs of documents are found for each ``(words, n)``: a shared passage of which every nth word differs."""
